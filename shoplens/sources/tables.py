@@ -38,9 +38,10 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is given so that an empty result reads back as an empty table.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> DataFrame:
     """Store rejected records with their reason in a quarantine table."""
-    return write_parquet(rejects, path, partition_by=["reason"]).select(*rejects.columns)
+    return write_parquet(rejects, path, partition_by=["reason"])
