@@ -1,0 +1,104 @@
+"""Streaming visitor flags kept in Spark's state store, one state per pair.
+
+The state of a (user, channel) pair is its last arrived click: the arrival key
+``(arrival_us, partition, offset)`` and the click's timestamp.  It never expires,
+because "new" means first ever.  Within a micro-batch a pair's rows are sorted by
+arrival; rows at or before the stored arrival key were already processed (a
+re-delivered copy, or a replayed batch) and are dropped, so the output is the
+same however the stream is cut into micro-batches and restarted.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from shoplens.functions.periods import DAY_MS, HOUR_MS
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("last_arrival_us", T.LongType()),
+    T.StructField("last_partition", T.IntegerType()),
+    T.StructField("last_offset", T.LongType()),
+    T.StructField("last_ms", T.LongType()),
+])
+# The state function is shipped to executors by value, so executors need only
+# pandas and numpy, not this package on their Python path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+FLAG_NAMES = ("is_new", "is_hour_new", "is_day_new", "is_month_new")
+STORED_COLUMN = "stored_ms"
+ARRIVAL = ["arrival_us", "partition", "offset"]
+
+
+def _months(ms: np.ndarray) -> np.ndarray:
+    return ms.astype("datetime64[ms]").astype("datetime64[M]").astype(np.int64)
+
+
+def flag_rows(pdf: pd.DataFrame, prev_ms: int | None) -> pd.DataFrame:
+    """Set the four flags on one pair's rows, already in arrival order."""
+    ms = pdf["event_ms"].to_numpy(dtype=np.int64)
+    prev = np.empty_like(ms)
+    prev[1:] = ms[:-1]
+    has_prev = np.ones(len(ms), dtype=bool)
+    if prev_ms is None:
+        has_prev[0] = False
+        prev[0] = 0
+    else:
+        prev[0] = prev_ms
+    out = pdf.copy()
+    out["is_new"] = np.where(has_prev, 0, 1).astype(np.int32)
+    for name, period in (("is_hour_new", lambda x: np.floor_divide(x, HOUR_MS)),
+                         ("is_day_new", lambda x: np.floor_divide(x, DAY_MS)),
+                         ("is_month_new", _months)):
+        later = period(ms) > period(prev)
+        out[name] = np.where(~has_prev | later, 1, 0).astype(np.int32)
+    return out
+
+
+def _advance(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState,
+             columns: list[str]) -> Iterator[pd.DataFrame]:
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    pdf = pdf.sort_values(ARRIVAL, kind="mergesort").drop_duplicates(["partition", "offset"])
+    prev_ms = None
+    if state.exists:
+        last_arrival, last_partition, last_offset, prev_ms = state.get
+        arrival = pdf["arrival_us"].to_numpy()
+        part = pdf["partition"].to_numpy()
+        off = pdf["offset"].to_numpy()
+        seen = (arrival < last_arrival) | ((arrival == last_arrival) & (
+            (part < last_partition) | ((part == last_partition) & (off <= last_offset))))
+        pdf = pdf[~seen]
+    elif STORED_COLUMN in pdf.columns and pdf[STORED_COLUMN].notna().any():
+        prev_ms = int(pdf[STORED_COLUMN].dropna().iloc[0])
+    if pdf.empty:
+        return
+    out = flag_rows(pdf, prev_ms)
+    last = out.iloc[-1]
+    state.update((int(last["arrival_us"]), int(last["partition"]), int(last["offset"]),
+                  int(last["event_ms"])))
+    yield out[columns]
+
+
+def with_stream_flags(clicks: DataFrame) -> DataFrame:
+    """Add visitor flags (arrival order) to a stream of valid clicks.
+
+    ``clicks`` needs ``user_id, channel_id, arrival_us, partition, offset,
+    event_ms``; an optional ``stored_ms`` column gives the stored last visit used
+    when a pair has no state yet.  Other columns are passed through.
+    """
+    kept = [f for f in clicks.schema.fields if f.name != STORED_COLUMN]
+    out_schema = T.StructType(kept + [T.StructField(n, T.IntegerType()) for n in FLAG_NAMES])
+    columns = out_schema.fieldNames()
+
+    def advance(key, pdfs, state):
+        return _advance(key, pdfs, state, columns)
+
+    return clicks.groupBy("user_id", "channel_id").applyInPandasWithState(
+        advance, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
