@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.clicks import address, click_rejects as decode_rejects, valid_clicks, \
     with_period_keys
 from shoplens.operators import channel_metrics as cm
+from shoplens.operators.windows import mark_late
 from shoplens.operators.visitor_flags import FLAGS, visitor_flags as flag_clicks, \
     stored_visits, last_visits, merge_history
 from shoplens.session import job_dir
@@ -119,3 +120,25 @@ def click_wide_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = wide_clicks(clicks_of(spark, data_dir, wide=True), order="event")
     return write_parquet(wide, job_dir(spark, "click_wide", run_id="current"), partition_by=["day"]) \
         .select(*WIDE_COLUMNS)
+
+
+LATE_COLUMNS = ["partition", "offset", "channel_id", "event_ms", "window_start", "watermark_ms"]
+
+
+def late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks that arrive after their 3-second window closed (zero-delay watermark),
+    written to a side table."""
+    late = mark_late(clicks_of(spark, data_dir)).where("is_late").select(*LATE_COLUMNS)
+    return write_parquet(late, job_dir(spark, "late_clicks"))
+
+
+def channel_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel PV, UV, new and returning visitors per 3-second event-time window.
+
+    Visitor flags are set on every click in arrival order; clicks late for a
+    closed window keep their effect on the flags but are not summed.
+    """
+    marked = mark_late(clicks_of(spark, data_dir))
+    flagged = flag_clicks(marked, order="arrival").where(~F.col("is_late"))
+    return cm.period_metrics(flagged, extra_keys=("window_start",)).select(
+        "window_start", *cm.METRIC_KEYS, "pv", "uv", "new_count", "old_count")

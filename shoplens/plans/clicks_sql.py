@@ -139,3 +139,40 @@ SELECT channel_id, grain, period, count(*)::BIGINT AS first_visitors FROM (
   UNION ALL SELECT channel_id, 'month', month FROM periods
 ) GROUP BY ALL
 """
+
+# Late clicks: window end at or before the largest timestamp of earlier arrivals.
+LATE_CLICKS = VALID_CLICKS + """
+, marked AS (
+  SELECT *, event_ms - (event_ms % 3000) AS window_start,
+         max(event_ms) OVER (ORDER BY arrival_us, partition, "offset"
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark_ms
+  FROM clicks
+)
+SELECT partition, "offset", channel_id, event_ms, window_start, watermark_ms
+FROM marked WHERE window_start + 2999 <= watermark_ms
+"""
+
+WINDOW_METRICS = ARRIVAL_FLAGS.replace("), flagged AS (", "), flagged_all AS (") + """
+, marked AS (
+  SELECT *, event_ms - (event_ms % 3000) AS window_start,
+         max(event_ms) OVER (ORDER BY arrival_us, partition, "offset"
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark_ms
+  FROM flagged_all
+), flagged AS (
+  SELECT * FROM marked WHERE watermark_ms IS NULL OR window_start + 2999 > watermark_ms
+)
+SELECT window_start, channel_id, grain, period, sum(count)::BIGINT AS pv,
+       sum(flag)::BIGINT AS uv, sum(flag)::BIGINT AS new_count,
+       count(*) FILTER (WHERE is_new = 0 AND flag = 1)::BIGINT AS old_count
+FROM (
+  SELECT window_start, channel_id, 'hour' AS grain, hour AS period, count, is_new, is_hour_new AS flag FROM flagged
+  UNION ALL SELECT window_start, channel_id, 'day', day, count, is_new, is_day_new FROM flagged
+  UNION ALL SELECT window_start, channel_id, 'month', month, count, is_new, is_month_new FROM flagged
+) GROUP BY ALL
+"""
+
+PERIOD_TOTALS_BY_ARRIVAL = ARRIVAL_FLAGS + f"""
+SELECT channel_id, grain, period, sum(count)::BIGINT AS pv, sum(flag)::BIGINT AS uv,
+       count(*) FILTER (WHERE is_new = 0 AND flag = 1)::BIGINT AS old_count
+FROM ({_GRAIN_ROWS}) GROUP BY ALL
+"""
