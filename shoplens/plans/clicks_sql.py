@@ -5,8 +5,9 @@ names, and state each result directly (``lag``, ``count(DISTINCT ...)``) rather
 than the way the Spark jobs split the work.
 """
 
-# Valid click records, one per (partition, offset), with the fields the jobs use.
-VALID_CLICKS = r"""
+# Click records, one per (partition, offset), with the envelope ``e`` and click
+# ``m`` when they are JSON objects.
+DECODED_CLICKS = r"""
 WITH dedup AS (
   SELECT * FROM click_messages
   QUALIFY row_number() OVER (PARTITION BY partition, "offset" ORDER BY broker_ts) = 1
@@ -22,7 +23,28 @@ WITH dedup AS (
                                        THEN (e ->> 'message')::JSON END
             END AS m
   FROM env
-), clicks AS (
+), checked AS (
+  SELECT *,
+    CASE WHEN e IS NULL THEN 'not_object'
+         WHEN m IS NULL THEN 'bad_message'
+         WHEN m ->> 'userID' IS NULL THEN 'no_user'
+         WHEN m ->> 'channelID' IS NULL THEN 'no_channel'
+         WHEN NOT coalesce(regexp_full_match(e ->> 'count', '-?[0-9]+')
+                           AND TRY_CAST(e ->> 'count' AS BIGINT) IS NOT NULL, false) THEN 'bad_count'
+         WHEN NOT coalesce(regexp_full_match(e ->> 'timestamp', '[0-9]+')
+                           AND TRY_CAST(e ->> 'timestamp' AS BIGINT) IS NOT NULL, false) THEN 'bad_timestamp'
+    END AS reason
+  FROM msg
+)
+"""
+
+CLICK_REJECTS = DECODED_CLICKS + """
+SELECT partition, "offset", reason, value FROM checked WHERE reason IS NOT NULL
+"""
+
+# Valid click records with the fields the jobs use.
+VALID_CLICKS = DECODED_CLICKS + r"""
+, clicks AS (
   SELECT partition, "offset", epoch_us(broker_ts) AS arrival_us,
          m ->> 'userID' AS user_id, m ->> 'channelID' AS channel_id,
          m ->> 'categoryID' AS category_id, m ->> 'produceID' AS product_id,
@@ -33,11 +55,7 @@ WITH dedup AS (
          TRY_CAST(m ->> 'leaveTime' AS BIGINT) AS leave_time,
          CAST(e ->> 'count' AS BIGINT) AS count,
          CAST(e ->> 'timestamp' AS BIGINT) AS event_ms
-  FROM msg
-  WHERE e IS NOT NULL AND m IS NOT NULL
-    AND m ->> 'userID' IS NOT NULL AND m ->> 'channelID' IS NOT NULL
-    AND regexp_full_match(e ->> 'count', '-?[0-9]+')
-    AND regexp_full_match(e ->> 'timestamp', '[0-9]+')
+  FROM checked WHERE reason IS NULL
 )
 """
 
@@ -48,32 +66,60 @@ _PERIODS = r"""
 """
 
 
-def _flags_sql(order: str) -> str:
+def _flags_sql(order: str, stored: bool = False) -> str:
+    previous = "lag(event_ms) OVER w"
+    source = "clicks"
+    if stored:
+        previous = f"coalesce({previous}, s.stored_ms)"
+        source = """clicks LEFT JOIN (
+            SELECT user_id, channel_id, max(TRY_CAST(last_visited AS BIGINT)) AS stored_ms
+            FROM visit_history
+            WHERE user_id IS NOT NULL AND channel_id IS NOT NULL
+              AND regexp_full_match(last_visited, '[0-9]+')
+              AND TRY_CAST(last_visited AS BIGINT) IS NOT NULL
+            GROUP BY ALL) s USING (user_id, channel_id)"""
     return VALID_CLICKS + f"""
-, periods AS (SELECT *, {_PERIODS} FROM clicks)
 , prev AS (
-  SELECT *, lag(hour) OVER w AS p_hour, lag(day) OVER w AS p_day,
-         lag(month) OVER w AS p_month, lag(event_ms) OVER w AS p_ms
-  FROM periods
+  SELECT *, {previous} AS p_ms FROM {source}
   WINDOW w AS (PARTITION BY user_id, channel_id ORDER BY {order})
+), periods AS (
+  SELECT *, {_PERIODS},
+         strftime(make_timestamp(p_ms * 1000), '%Y%m%d%H') AS p_hour,
+         strftime(make_timestamp(p_ms * 1000), '%Y%m%d') AS p_day,
+         strftime(make_timestamp(p_ms * 1000), '%Y%m') AS p_month
+  FROM prev
 ), flagged AS (
   SELECT *, CASE WHEN p_ms IS NULL THEN 1 ELSE 0 END AS is_new,
          CASE WHEN p_ms IS NULL OR hour > p_hour THEN 1 ELSE 0 END AS is_hour_new,
          CASE WHEN p_ms IS NULL OR day > p_day THEN 1 ELSE 0 END AS is_day_new,
          CASE WHEN p_ms IS NULL OR month > p_month THEN 1 ELSE 0 END AS is_month_new
-  FROM prev
+  FROM periods
 )
 """
 
 
-EVENT_FLAGS = _flags_sql('event_ms, arrival_us, partition, "offset"')
-ARRIVAL_FLAGS = _flags_sql('arrival_us, partition, "offset"')
+_EVENT = 'event_ms, arrival_us, partition, "offset"'
+_ARRIVAL = 'arrival_us, partition, "offset"'
+EVENT_FLAGS = _flags_sql(_EVENT)
+ARRIVAL_FLAGS = _flags_sql(_ARRIVAL)
+EVENT_FLAGS_WITH_STORED = _flags_sql(_EVENT, stored=True)
+ARRIVAL_FLAGS_WITH_STORED = _flags_sql(_ARRIVAL, stored=True)
 
 _FLAG_COLS = 'partition, "offset", user_id, channel_id, event_ms, is_new, is_hour_new, ' \
              'is_day_new, is_month_new'
 
 VISITOR_FLAGS_BY_EVENT_TIME = EVENT_FLAGS + f"SELECT {_FLAG_COLS} FROM flagged"
 VISITOR_FLAGS_BY_ARRIVAL = ARRIVAL_FLAGS + f"SELECT {_FLAG_COLS} FROM flagged"
+VISITOR_FLAGS_AFTER_STORED_HISTORY = EVENT_FLAGS_WITH_STORED + f"SELECT {_FLAG_COLS} FROM flagged"
+
+_WIDE_COLS = """partition, "offset", user_id, channel_id, category_id, product_id, country,
+  province, city, network, source, browser_type, entry_time, leave_time, count, event_ms,
+  coalesce(country, 'null') || coalesce(province, 'null') || coalesce(city, 'null') AS address,
+  hour, day, month, is_new, is_hour_new, is_day_new, is_month_new"""
+
+WIDE_CLICKS_BY_EVENT_TIME = EVENT_FLAGS + f"SELECT {_WIDE_COLS} FROM flagged"
+WIDE_CLICKS_BY_ARRIVAL_AFTER_STORED_HISTORY = \
+    ARRIVAL_FLAGS_WITH_STORED + f"SELECT {_WIDE_COLS} FROM flagged"
 
 _GRAIN_ROWS = """
   SELECT channel_id, 'hour' AS grain, hour AS period, count, is_new, is_hour_new AS flag, user_id FROM flagged
@@ -176,3 +222,22 @@ SELECT channel_id, grain, period, sum(count)::BIGINT AS pv, sum(flag)::BIGINT AS
        count(*) FILTER (WHERE is_new = 0 AND flag = 1)::BIGINT AS old_count
 FROM ({_GRAIN_ROWS}) GROUP BY ALL
 """
+
+CHANNEL_METRICS_AFTER_STORED_HISTORY = ARRIVAL_FLAGS_WITH_STORED + f"""
+SELECT channel_id, grain, period, sum(count)::BIGINT AS pv, sum(flag)::BIGINT AS uv,
+       sum(flag)::BIGINT AS new_count,
+       count(*) FILTER (WHERE is_new = 0 AND flag = 1)::BIGINT AS old_count
+FROM ({_GRAIN_ROWS}) GROUP BY ALL
+"""
+
+VISIT_HISTORY_MERGED = VALID_CLICKS + """
+, seen AS (
+  SELECT user_id || ':' || channel_id AS row_key, user_id, channel_id,
+         CAST(arg_max(event_ms, (arrival_us, partition, "offset")) AS VARCHAR) AS last_visited
+  FROM clicks GROUP BY user_id, channel_id
+)
+SELECT row_key, user_id, channel_id, last_visited FROM visit_history
+WHERE row_key NOT IN (SELECT row_key FROM seen)
+UNION ALL
+SELECT row_key, user_id, channel_id, last_visited FROM seen
+"""

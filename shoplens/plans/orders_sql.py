@@ -36,3 +36,20 @@ FROM (
   UNION ALL SELECT pay_method, 'year', year, pay_amount FROM decoded WHERE reason IS NULL
 ) GROUP BY ALL
 """
+
+_MONEY = "TRY_CAST(TRY_CAST(c ->> '{0}' AS DOUBLE) AS DECIMAL(18,2))"
+
+ORDER_WIDE = DECODED_ORDERS + f"""
+SELECT row_key, c ->> 'orderId' AS order_id, c ->> 'userId' AS user_id,
+       c ->> 'merchantId' AS merchant_id, c ->> 'commodityId' AS commodity_id,
+       c ->> 'activityNum' AS activity_num, pay_method,
+       {_MONEY.format('orderAmount')} AS order_amount, pay_amount,
+       {_MONEY.format('benefitAmount')} AS benefit_amount,
+       {_MONEY.format('voucherAmount')} AS voucher_amount,
+       pay_time,
+       CASE WHEN length(substr(c ->> 'createTime', 1, 19)) = 19
+            THEN TRY_STRPTIME(substr(c ->> 'createTime', 1, 19), '%Y-%m-%d %H:%M:%S') END
+         AS create_time,
+       day, month, year
+FROM decoded WHERE reason IS NULL
+"""
