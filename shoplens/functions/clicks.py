@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.metrics import count_decoded
 from shoplens.functions.periods import hour_key, day_key, month_key
 
 CORRUPT = "_corrupt_record"
@@ -87,7 +88,7 @@ def decode_clicks(messages: DataFrame) -> DataFrame:
     fields["count"] = F.col("_env.count").try_cast("bigint")
     fields["event_ms"] = F.col("_env.timestamp").try_cast("bigint")
     fields["reason"] = reason
-    return df.withColumns(fields).drop("_env", "_click")
+    return count_decoded(df.withColumns(fields).drop("_env", "_click"), "clicks")
 
 
 def click_rejects(messages: DataFrame) -> DataFrame:

@@ -23,9 +23,21 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table by name from a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str,
+               min_partitions: int | None = None) -> DataFrame:
+    """Read one input table by name from a data folder.
+
+    A table stored as one unsplittable file (one Parquet row group) would be
+    decoded by a single task.  When the scan yields fewer splits than the
+    session's parallelism, its rows are spread round-robin first, so the costly
+    JSON decoding downstream uses every core.  Large tables already scan in many
+    splits and are left alone.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -1,11 +1,17 @@
-"""Streaming visitor flags kept in Spark's state store, one state per pair.
-
-The state of a (user, channel) pair is its last arrived click: the arrival key
-``(arrival_us, partition, offset)`` and the click's timestamp.  It never expires,
-because "new" means first ever.  Within a micro-batch a pair's rows are sorted by
-arrival; rows at or before the stored arrival key were already processed (a
-re-delivered copy, or a replayed batch) and are dropped, so the output is the
-same however the stream is cut into micro-batches and restarted.
+"""Streaming visitor flags kept in Spark's state store.
+
+Each (user, channel) pair has one last-visit entry: the arrival key
+``(arrival_us, partition, offset)`` and the timestamp of the pair's last arrived
+click.  Entries never expire, because "new" means first ever.  The state store
+is keyed by user and holds that user's entries, one per channel: channels are a
+small, fixed set, so a state row stays small, while a micro-batch makes one
+state call per user instead of one per pair (the per-key cost of a Python state
+function dominates otherwise).
+
+Within a micro-batch a pair's rows are sorted by arrival; rows at or before the
+stored arrival key were already processed (a re-delivered copy or a replayed
+batch) and are dropped, so the output is the same however the stream is cut into
+micro-batches and restarted.
 """
 
 from __future__ import annotations
@@ -22,68 +28,102 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.functions.periods import DAY_MS, HOUR_MS
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("last_arrival_us", T.LongType()),
-    T.StructField("last_partition", T.IntegerType()),
-    T.StructField("last_offset", T.LongType()),
-    T.StructField("last_ms", T.LongType()),
-])
 # The state function is shipped to executors by value, so executors need only
 # pandas and numpy, not this package on their Python path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+STATE_SCHEMA = T.StructType([
+    T.StructField("channels", T.ArrayType(T.StringType())),
+    T.StructField("last_arrival_us", T.ArrayType(T.LongType())),
+    T.StructField("last_partition", T.ArrayType(T.IntegerType())),
+    T.StructField("last_offset", T.ArrayType(T.LongType())),
+    T.StructField("last_ms", T.ArrayType(T.LongType())),
+])
 FLAG_NAMES = ("is_new", "is_hour_new", "is_day_new", "is_month_new")
 STORED_COLUMN = "stored_ms"
-ARRIVAL = ["arrival_us", "partition", "offset"]
 
 
 def _months(ms: np.ndarray) -> np.ndarray:
     return ms.astype("datetime64[ms]").astype("datetime64[M]").astype(np.int64)
 
 
-def flag_rows(pdf: pd.DataFrame, prev_ms: int | None) -> pd.DataFrame:
-    """Set the four flags on one pair's rows, already in arrival order."""
-    ms = pdf["event_ms"].to_numpy(dtype=np.int64)
-    prev = np.empty_like(ms)
-    prev[1:] = ms[:-1]
-    has_prev = np.ones(len(ms), dtype=bool)
-    if prev_ms is None:
-        has_prev[0] = False
-        prev[0] = 0
-    else:
-        prev[0] = prev_ms
-    out = pdf.copy()
-    out["is_new"] = np.where(has_prev, 0, 1).astype(np.int32)
+def _flags(ms: np.ndarray, prev: np.ndarray, has_prev: np.ndarray) -> dict[str, np.ndarray]:
+    out = {"is_new": np.where(has_prev, 0, 1).astype(np.int32)}
     for name, period in (("is_hour_new", lambda x: np.floor_divide(x, HOUR_MS)),
                          ("is_day_new", lambda x: np.floor_divide(x, DAY_MS)),
                          ("is_month_new", _months)):
-        later = period(ms) > period(prev)
-        out[name] = np.where(~has_prev | later, 1, 0).astype(np.int32)
+        out[name] = np.where(~has_prev | (period(ms) > period(prev)), 1, 0).astype(np.int32)
     return out
 
 
+def advance_user(pdf: pd.DataFrame, entries: dict[str, tuple[int, int, int, int]]) \
+        -> tuple[pd.DataFrame, dict[str, tuple[int, int, int, int]]]:
+    """Flag one user's new rows against its per-channel entries; return the
+    flagged rows and the updated entries."""
+    ch = pdf["channel_id"].to_numpy(dtype=object)
+    arr = pdf["arrival_us"].to_numpy(dtype=np.int64)
+    part = pdf["partition"].to_numpy(dtype=np.int64)
+    off = pdf["offset"].to_numpy(dtype=np.int64)
+    order = np.lexsort((off, part, arr, ch.astype(str)))
+    pdf = pdf.iloc[order]
+    ch, arr, part, off = ch[order], arr[order], part[order], off[order]
+    ms = pdf["event_ms"].to_numpy(dtype=np.int64)
+    stored = (pdf[STORED_COLUMN].to_numpy(dtype=np.float64)
+              if STORED_COLUMN in pdf.columns else None)
+    n = len(ms)
+
+    keep = np.ones(n, dtype=bool)
+    keep[1:] = ~((ch[1:] == ch[:-1]) & (part[1:] == part[:-1]) & (off[1:] == off[:-1]))
+    prev = np.zeros(n, dtype=np.int64)
+    prev[1:] = ms[:-1]
+    has_prev = np.ones(n, dtype=bool)
+
+    starts = np.flatnonzero(np.r_[True, ch[1:] != ch[:-1]])
+    ends = np.r_[starts[1:], n]
+    entries = dict(entries)
+    for s, e in zip(starts.tolist(), ends.tolist()):
+        channel = ch[s]
+        entry = entries.get(channel)
+        if entry is not None:
+            la, lp, lo, lm = entry
+            a, p, o = arr[s:e], part[s:e], off[s:e]
+            seen = (a < la) | ((a == la) & ((p < lp) | ((p == lp) & (o <= lo))))
+            done = int(seen.sum())  # a prefix: rows are in arrival order
+            keep[s:s + done] = False
+            if s + done < e:
+                prev[s + done] = lm
+        elif stored is not None and not np.isnan(stored[s]):
+            prev[s] = int(stored[s])
+        else:
+            has_prev[s] = False
+        kept = np.flatnonzero(keep[s:e])
+        if len(kept):
+            last = s + int(kept[-1])
+            entries[channel] = (int(arr[last]), int(part[last]), int(off[last]), int(ms[last]))
+
+    # A dropped copy sits right after its twin, so the next kept row's previous
+    # row is still a copy of the same click.
+    flags = _flags(ms[keep], prev[keep], has_prev[keep])
+    out = pdf[keep].copy()
+    for name, values in flags.items():
+        out[name] = values
+    return out, entries
+
+
 def _advance(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState,
              columns: list[str]) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf.sort_values(ARRIVAL, kind="mergesort").drop_duplicates(["partition", "offset"])
-    prev_ms = None
+    frames = list(pdfs)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    entries = {}
     if state.exists:
-        last_arrival, last_partition, last_offset, prev_ms = state.get
-        arrival = pdf["arrival_us"].to_numpy()
-        part = pdf["partition"].to_numpy()
-        off = pdf["offset"].to_numpy()
-        seen = (arrival < last_arrival) | ((arrival == last_arrival) & (
-            (part < last_partition) | ((part == last_partition) & (off <= last_offset))))
-        pdf = pdf[~seen]
-    elif STORED_COLUMN in pdf.columns and pdf[STORED_COLUMN].notna().any():
-        prev_ms = int(pdf[STORED_COLUMN].dropna().iloc[0])
-    if pdf.empty:
-        return
-    out = flag_rows(pdf, prev_ms)
-    last = out.iloc[-1]
-    state.update((int(last["arrival_us"]), int(last["partition"]), int(last["offset"]),
-                  int(last["event_ms"])))
-    yield out[columns]
+        chans, la, lp, lo, lm = state.get
+        entries = {c: (a, p, o, m) for c, a, p, o, m in zip(chans, la, lp, lo, lm)}
+    out, entries = advance_user(pdf, entries)
+    names = sorted(entries)
+    state.update((names, [entries[c][0] for c in names], [entries[c][1] for c in names],
+                  [entries[c][2] for c in names], [entries[c][3] for c in names]))
+    if len(out):
+        yield out[columns]
 
 
 def with_stream_flags(clicks: DataFrame) -> DataFrame:
@@ -100,5 +140,5 @@ def with_stream_flags(clicks: DataFrame) -> DataFrame:
     def advance(key, pdfs, state):
         return _advance(key, pdfs, state, columns)
 
-    return clicks.groupBy("user_id", "channel_id").applyInPandasWithState(
+    return clicks.groupBy("user_id").applyInPandasWithState(
         advance, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
