@@ -20,3 +20,13 @@ def count_decoded(decoded: DataFrame, label: str) -> DataFrame:
     name = f"{label}_{uuid.uuid4().hex[:8]}"
     return decoded.observe(name, F.count(F.lit(1)).alias("records"),
                            F.count("reason").alias("rejects"))
+
+
+def shared(df: DataFrame, label: str) -> DataFrame:
+    """Mark a DataFrame that several branches of one plan read.
+
+    Branches prune columns differently; below this counter every branch sees the
+    same input, so an exchange under it is computed once and reused by all of
+    them instead of being re-planned (and its input re-read) per branch.
+    """
+    return df.observe(f"{label}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))

@@ -27,7 +27,11 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
     ``carry`` columns, at most one row per key), or null without one.
     """
     pieces = keys + [split]
-    # One shuffle by (key, split), shared by the window and the piece summary.
+    # Stating the non-null keys here keeps the window side and the summary side of
+    # the join below identical (Catalyst would infer the filter for one side only),
+    # so the one shuffle by (key, split) is shared by both.
+    for k in keys:
+        df = df.where(F.col(k).isNotNull())
     spread = df.repartition(*pieces)
     carry_struct = F.struct(*[F.col(c) for c in carry])
     order_struct = F.struct(*[F.col(c) for c in order])
@@ -37,7 +41,13 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
 
     # Last row of every piece; one row per (key, split), so the window over a key
     # below sees at most (time span / split width) rows even for the hottest key.
-    last = spread.groupBy(*pieces).agg(F.max_by(carry_struct, order_struct).alias("_last"))
+    # The whole row is kept, so both branches read the same columns of ``spread``
+    # and share its shuffle instead of each planning (and decoding) its own.
+    whole_row = F.struct(*[F.col(c) for c in df.columns])
+    last = (spread.groupBy(*pieces)
+            .agg(F.max_by(whole_row, order_struct).alias("_row"))
+            .select(*pieces, F.struct(*[F.col(f"_row.{c}").alias(c) for c in carry])
+                    .alias("_last")))
     carry_in = last.select(
         *pieces,
         F.lag("_last").over(Window.partitionBy(*keys).orderBy(split)).alias("_carry_in"))

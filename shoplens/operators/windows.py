@@ -28,7 +28,8 @@ def with_watermark(clicks: DataFrame, range_ms: int = DEFAULT_RANGE_MS) -> DataF
     Copies of a record (same partition and offset) are dropped on the way; they
     tie on the arrival order and so sit next to each other inside a range.
     """
-    df = clicks.withColumn("_range", split_bucket("arrival_us", range_ms * 1000))
+    df = clicks.withColumn("_range", split_bucket("arrival_us", range_ms * 1000)) \
+        .where(F.col("_range").isNotNull())
     spread = df.repartition("_range")
     ordered = Window.partitionBy("_range").orderBy(*ARRIVAL_ORDER)
     within = spread.withColumns({
@@ -36,8 +37,11 @@ def with_watermark(clicks: DataFrame, range_ms: int = DEFAULT_RANGE_MS) -> DataF
             ordered.rowsBetween(Window.unboundedPreceding, -1)),
         "_prev_id": F.lag(F.struct("partition", "offset")).over(ordered),
     })
-    # One row per arrival range: small enough to order in a single task.
-    carried = (spread.groupBy("_range").agg(F.max("event_ms").alias("_m"))
+    # One row per arrival range: small enough to order in a single task.  The max
+    # is taken over whole rows (event time first) so that this branch reads the same
+    # columns as the window above and both share one shuffle.
+    whole_row = F.struct("event_ms", *[c for c in df.columns if c != "event_ms"])
+    carried = (spread.groupBy("_range").agg(F.max(whole_row)["event_ms"].alias("_m"))
                .select("_range", F.max("_m").over(
                    Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
                    .alias("_carried")))
