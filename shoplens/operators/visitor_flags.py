@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.periods import HOUR_MS, hour_id, day_id, month_id
+from shoplens.functions.periods import hour_id, day_id, month_id
 from shoplens.operators.ordered import with_previous, drop_copies, split_bucket
 
 PAIR = ["user_id", "channel_id"]
@@ -24,8 +24,11 @@ EVENT_ORDER = ["event_ms", "arrival_us", "partition", "offset"]
 FLAGS = ["is_new", "is_hour_new", "is_day_new", "is_month_new"]
 
 # Width of the time pieces a (user, channel) history is cut into; see
-# ``operators.ordered``.  Smaller pieces spread a hot pair over more tasks.
-DEFAULT_SPLIT_MS = HOUR_MS
+# ``operators.ordered``.  Smaller pieces spread a hot pair over more tasks; a pair
+# with a few clicks per piece adds about one summary row per click whatever the
+# width, so one minute costs ordinary pairs nothing and caps a hot pair's piece at
+# one minute of its traffic.
+DEFAULT_SPLIT_MS = 60_000
 
 
 def stored_visits(history: DataFrame) -> DataFrame:

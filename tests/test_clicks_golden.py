@@ -118,5 +118,5 @@ def test_late_clicks_against_running_max(spark):
     offsets = [0, 2999, 3000, 7000, 1000, 8000, 6500]
     values = [envelope(i, 1, base + o) for i, o in enumerate(offsets)]
     late = {r.offset: r.is_late for r in mark_late(valid_clicks(click_table(spark, values)),
-                                                  range_ms=2000).collect()}
+                                                  range_ms=2000, block=2).collect()}
     assert late == {0: False, 1: False, 2: False, 3: False, 4: True, 5: False, 6: False}
