@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.periods import hour_id, day_id, month_id
+from shoplens.operators.keyed_table import upsert
 from shoplens.operators.ordered import with_previous, drop_copies, split_bucket
 
 PAIR = ["user_id", "channel_id"]
@@ -119,6 +120,5 @@ def merge_history(stored: DataFrame, visits: DataFrame) -> DataFrame:
         F.concat_ws(":", "user_id", "channel_id").alias("row_key"),
         "user_id", "channel_id",
         F.col("last_visited_ms").cast("string").alias("last_visited"))
-    kept = stored.select("row_key", "user_id", "channel_id", "last_visited") \
-        .join(updates.select("row_key"), "row_key", "left_anti")
-    return kept.unionByName(updates)
+    current = stored.select("row_key", "user_id", "channel_id", "last_visited")
+    return upsert(current, updates, ["row_key"])
