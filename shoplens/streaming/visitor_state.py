@@ -48,40 +48,51 @@ def _months(ms: np.ndarray) -> np.ndarray:
 
 
 def _flags(ms: np.ndarray, prev: np.ndarray, has_prev: np.ndarray) -> dict[str, np.ndarray]:
-    out = {"is_new": np.where(has_prev, 0, 1).astype(np.int32)}
-    for name, period in (("is_hour_new", lambda x: np.floor_divide(x, HOUR_MS)),
-                         ("is_day_new", lambda x: np.floor_divide(x, DAY_MS)),
-                         ("is_month_new", _months)):
-        out[name] = np.where(~has_prev | (period(ms) > period(prev)), 1, 0).astype(np.int32)
-    return out
+    first = ~has_prev
+    return {
+        "is_new": first.astype(np.int32),
+        "is_hour_new": (first | (ms // HOUR_MS > prev // HOUR_MS)).astype(np.int32),
+        "is_day_new": (first | (ms // DAY_MS > prev // DAY_MS)).astype(np.int32),
+        "is_month_new": (first | (_months(ms) > _months(prev))).astype(np.int32),
+    }
 
 
-def advance_user(pdf: pd.DataFrame, entries: dict[str, tuple[int, int, int, int]]) \
+def advance_user(pdf: pd.DataFrame, entries: dict[str, tuple[int, int, int, int]],
+                 columns: list[str] | None = None) \
         -> tuple[pd.DataFrame, dict[str, tuple[int, int, int, int]]]:
     """Flag one user's new rows against its per-channel entries; return the
-    flagged rows and the updated entries."""
-    ch = pdf["channel_id"].to_numpy(dtype=object)
-    arr = pdf["arrival_us"].to_numpy(dtype=np.int64)
-    part = pdf["partition"].to_numpy(dtype=np.int64)
-    off = pdf["offset"].to_numpy(dtype=np.int64)
-    order = np.lexsort((off, part, arr, ch.astype(str)))
-    pdf = pdf.iloc[order]
-    ch, arr, part, off = ch[order], arr[order], part[order], off[order]
-    ms = pdf["event_ms"].to_numpy(dtype=np.int64)
-    stored = (pdf[STORED_COLUMN].to_numpy(dtype=np.float64)
-              if STORED_COLUMN in pdf.columns else None)
-    n = len(ms)
+    flagged rows (``columns`` plus the flags) and the updated entries.
+
+    Works on the column arrays directly: sorting, de-duplication and the flag
+    arithmetic are numpy operations, and one DataFrame is built at the end.
+    """
+    columns = [c for c in (columns or list(pdf.columns)) if c not in FLAG_NAMES]
+    data = {c: pdf[c].to_numpy() for c in pdf.columns}
+    ch = data["channel_id"]
+    arr = data["arrival_us"].astype(np.int64, copy=False)
+    part = data["partition"].astype(np.int64, copy=False)
+    off = data["offset"].astype(np.int64, copy=False)
+    n = len(ch)
+    if n > 1:
+        order = np.lexsort((off, part, arr, ch.astype(str)))
+        data = {c: v[order] for c, v in data.items()}
+        ch, arr, part, off = ch[order], arr[order], part[order], off[order]
+    ms = data["event_ms"].astype(np.int64, copy=False)
+    stored = data.get(STORED_COLUMN)
 
     keep = np.ones(n, dtype=bool)
-    keep[1:] = ~((ch[1:] == ch[:-1]) & (part[1:] == part[:-1]) & (off[1:] == off[:-1]))
     prev = np.zeros(n, dtype=np.int64)
-    prev[1:] = ms[:-1]
     has_prev = np.ones(n, dtype=bool)
-
-    starts = np.flatnonzero(np.r_[True, ch[1:] != ch[:-1]])
-    ends = np.r_[starts[1:], n]
+    if n > 1:
+        same_channel = ch[1:] == ch[:-1]
+        keep[1:] = ~(same_channel & (part[1:] == part[:-1]) & (off[1:] == off[:-1]))
+        prev[1:] = ms[:-1]
+        starts = np.flatnonzero(np.r_[True, ~same_channel]).tolist()
+    else:
+        starts = [0]
+    ends = starts[1:] + [n]
     entries = dict(entries)
-    for s, e in zip(starts.tolist(), ends.tolist()):
+    for s, e in zip(starts, ends):
         channel = ch[s]
         entry = entries.get(channel)
         if entry is not None:
@@ -92,7 +103,7 @@ def advance_user(pdf: pd.DataFrame, entries: dict[str, tuple[int, int, int, int]
             keep[s:s + done] = False
             if s + done < e:
                 prev[s + done] = lm
-        elif stored is not None and not np.isnan(stored[s]):
+        elif stored is not None and stored[s] is not None and not pd.isna(stored[s]):
             prev[s] = int(stored[s])
         else:
             has_prev[s] = False
@@ -103,11 +114,9 @@ def advance_user(pdf: pd.DataFrame, entries: dict[str, tuple[int, int, int, int]
 
     # A dropped copy sits right after its twin, so the next kept row's previous
     # row is still a copy of the same click.
-    flags = _flags(ms[keep], prev[keep], has_prev[keep])
-    out = pdf[keep].copy()
-    for name, values in flags.items():
-        out[name] = values
-    return out, entries
+    out = {c: data[c][keep] for c in columns}
+    out.update(_flags(ms[keep], prev[keep], has_prev[keep]))
+    return pd.DataFrame(out), entries
 
 
 def _advance(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState,
@@ -118,12 +127,12 @@ def _advance(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState,
     if state.exists:
         chans, la, lp, lo, lm = state.get
         entries = {c: (a, p, o, m) for c, a, p, o, m in zip(chans, la, lp, lo, lm)}
-    out, entries = advance_user(pdf, entries)
+    out, entries = advance_user(pdf, entries, columns)
     names = sorted(entries)
     state.update((names, [entries[c][0] for c in names], [entries[c][1] for c in names],
                   [entries[c][2] for c in names], [entries[c][3] for c in names]))
     if len(out):
-        yield out[columns]
+        yield out
 
 
 def with_stream_flags(clicks: DataFrame) -> DataFrame:
