@@ -142,3 +142,15 @@ def channel_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = flag_clicks(marked, order="arrival").where(~F.col("is_late"))
     return cm.period_metrics(flagged, extra_keys=("window_start",)).select(
         "window_start", *cm.METRIC_KEYS, "pv", "uv", "new_count", "old_count")
+
+
+def channel_hotness_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks (sum of ``count``) per channel per 3-second event-time window.
+
+    The windowed form of channel hotness: clicks late for an already closed window
+    (zero-delay watermark over arrival order) are dropped, as a streaming window
+    would drop them.
+    """
+    marked = mark_late(clicks_of(spark, data_dir)).where(~F.col("is_late"))
+    return (marked.groupBy("window_start", "channel_id")
+            .agg(F.sum("count").alias("visited")))

@@ -241,3 +241,15 @@ WHERE row_key NOT IN (SELECT row_key FROM seen)
 UNION ALL
 SELECT row_key, user_id, channel_id, last_visited FROM seen
 """
+
+HOTNESS_PER_WINDOW = VALID_CLICKS + """
+, marked AS (
+  SELECT *, event_ms - (event_ms % 3000) AS window_start,
+         max(event_ms) OVER (ORDER BY arrival_us, partition, "offset"
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark_ms
+  FROM clicks
+)
+SELECT window_start, channel_id, sum(count)::BIGINT AS visited
+FROM marked WHERE watermark_ms IS NULL OR window_start + 2999 > watermark_ms
+GROUP BY ALL
+"""
