@@ -72,7 +72,7 @@ def change_records(entries: DataFrame, pattern: str = ".*") -> DataFrame:
         F.col("execute_ms").alias("timestamp"),
         columns.alias("columnValueList")), {"ignoreNullFields": "false"})
     key = F.to_json(F.struct(F.col("db_name").alias("db"), F.col("table_name").alias("table"),
-                             first_value.alias("key")))
+                             first_value.alias("key")), {"ignoreNullFields": "false"})
     return rows.select("log_file_name", "log_file_offset",
                        F.col("row_index").cast("int").alias("row_index"),
                        key.alias("key"), value.alias("value"))

@@ -149,3 +149,27 @@ FROM (SELECT DISTINCT row_key, col_name, col_value FROM replica_cells
       WHERE table_name = 'mysql.shop.order_record')
 GROUP BY row_key
 """
+
+# One change record per row image of the kept binlog entries (default pattern: all).
+BINLOG_CHANGE_RECORDS = """
+WITH ranked AS (
+  SELECT *, dense_rank() OVER (ORDER BY poll_seq) AS empty_count FROM binlog_entries
+), kept AS (
+  SELECT * FROM ranked
+  WHERE entry_type = 'ROWDATA' AND regexp_full_match(db_name || '.' || table_name, '.*')
+), images AS (
+  SELECT *, unnest(range(len(rows))) AS row_index FROM kept
+), picked AS (
+  SELECT *, CASE WHEN event_type = 'DELETE' THEN rows[row_index + 1].before
+                 ELSE rows[row_index + 1].after END AS image
+  FROM images
+)
+SELECT log_file_name, log_file_offset, row_index::INTEGER AS row_index,
+       to_json({'db': db_name, 'table': table_name, 'key': image[1].value}) AS key,
+       to_json({'emptyCount': empty_count::BIGINT, 'logFileName': log_file_name,
+                'logFileOffset': log_file_offset, 'dbName': db_name, 'tableName': table_name,
+                'eventType': event_type, 'timestamp': execute_ms,
+                'columnValueList': list_transform(image, lambda c: {'columnName': c.name,
+                    'columnValue': c.value, 'isValid': c.updated})}) AS value
+FROM picked
+"""
