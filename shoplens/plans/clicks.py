@@ -116,9 +116,13 @@ def wide_clicks(clicks: DataFrame, order: str = "event", stored: DataFrame | Non
 
 
 def click_wide_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the wide click table (event-time flags), replacing any earlier one."""
+    """Backfill the wide click table (event-time flags).
+
+    Each backfill writes a complete new version of the table in a fresh folder,
+    which replaces earlier backfills for readers of the latest version.
+    """
     wide = wide_clicks(clicks_of(spark, data_dir, wide=True), order="event")
-    return write_parquet(wide, job_dir(spark, "click_wide", run_id="current"), partition_by=["day"]) \
+    return write_parquet(wide, job_dir(spark, "click_wide"), partition_by=["day"]) \
         .select(*WIDE_COLUMNS)
 
 

@@ -107,6 +107,6 @@ def visitor_flags_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame
     for i, day in enumerate(arrival_days(clicks)):
         batch = clicks.where(F.col("_day") == F.lit(day)).drop("_day")
         flags = visitor_flags(batch, order="arrival", stored=stored).select(*FLAG_COLUMNS)
-        flags.write.mode("overwrite").parquet(f"{root}/flags/day={day}")
+        flags.write.mode("errorifexists").parquet(f"{root}/flags/day={day}")
         stored = write_parquet(updated_history(stored, batch), f"{root}/history/run={i}")
     return spark.read.parquet(f"{root}/flags").select(*FLAG_COLUMNS)

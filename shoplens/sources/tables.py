@@ -40,18 +40,45 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return df
 
 
+def _read_back(df: DataFrame, path: str) -> DataFrame:
+    # The schema is given so that an empty result reads back as an empty table.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite ``path`` with ``df`` and return a DataFrame reading it back.
+    """Write ``df`` to the new folder ``path`` and return a DataFrame reading it back.
 
-    Reading back cuts the lineage, so later steps start from stored files and a
-    lost executor never forces a recomputation of the whole job.
+    The folder must not exist yet: results go to a fresh folder per run and
+    nothing already stored is ever replaced.  Reading back cuts the lineage, so
+    later steps start from stored files and a lost executor never forces a
+    recomputation of the whole job.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    # The schema is given so that an empty result reads back as an empty table.
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return _read_back(df, path)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
+    from shoplens.sources.ledger import path_exists
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a deterministic result for one batch id, at most once.
+
+    A replayed batch finds the committed folder and keeps it (same content); a
+    write that failed before committing left only hidden temporary files, and the
+    new attempt completes the folder.  Nothing is deleted.
+    """
+    if not committed(df.sparkSession, path):
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    return _read_back(df, path)
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> DataFrame:
