@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.functions.periods import DAY_MS, HOUR_MS
@@ -151,3 +152,67 @@ def with_stream_flags(clicks: DataFrame) -> DataFrame:
 
     return clicks.groupBy("user_id").applyInPandasWithState(
         advance, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+# Arrival key of a stored visit: before every click, so no click is taken as seen.
+BEFORE_ALL = -(2 ** 63)
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class VisitorFlagsProcessor(StatefulProcessor):
+    """Per-user visitor state for ``transformWithStateInPandas``, seeded once from a
+    stored history (the initial state) instead of joining it to every micro-batch."""
+
+    def __init__(self, columns: list[str]):
+        self.columns = columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.visits = handle.getValueState("visits", STATE_SCHEMA)
+
+    def _entries(self) -> dict[str, tuple[int, int, int, int]]:
+        if not self.visits.exists():
+            return {}
+        chans, la, lp, lo, lm = self.visits.get()
+        return {c: (a, p, o, m) for c, a, p, o, m in zip(chans, la, lp, lo, lm)}
+
+    def _store(self, entries: dict[str, tuple[int, int, int, int]]) -> None:
+        names = sorted(entries)
+        self.visits.update((names, [entries[c][0] for c in names],
+                            [entries[c][1] for c in names], [entries[c][2] for c in names],
+                            [entries[c][3] for c in names]))
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        entries = self._entries()
+        for channel, ms in zip(initialState["channel_id"], initialState["event_ms"]):
+            entries.setdefault(channel, (BEFORE_ALL, 0, 0, int(ms)))
+        self._store(entries)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = list(rows)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        out, entries = advance_user(pdf, self._entries(), self.columns)
+        self._store(entries)
+        if len(out):
+            yield out
+
+    def close(self) -> None:
+        pass
+
+
+def with_stream_flags_from(clicks: DataFrame, stored: DataFrame) -> DataFrame:
+    """Like :func:`with_stream_flags`, with the state seeded from ``stored``
+    (``user_id, channel_id, event_ms``: one stored visit per pair) when the query
+    first starts.  The stored table is read once, not per micro-batch.
+
+    Needs the RocksDB state store, which this sets for the session if another
+    provider is configured.
+    """
+    spark = clicks.sparkSession
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, "") != ROCKSDB:
+        spark.conf.set(key, ROCKSDB)
+    out_schema = T.StructType(list(clicks.schema.fields)
+                              + [T.StructField(n, T.IntegerType()) for n in FLAG_NAMES])
+    return clicks.groupBy("user_id").transformWithStateInPandas(
+        VisitorFlagsProcessor(out_schema.fieldNames()), out_schema, "Append", "None",
+        initialState=stored.groupBy("user_id"))
