@@ -170,9 +170,10 @@ class VisitorFlagsProcessor(StatefulProcessor):
         self.visits = handle.getValueState("visits", STATE_SCHEMA)
 
     def _entries(self) -> dict[str, tuple[int, int, int, int]]:
-        if not self.visits.exists():
+        current = self.visits.get()  # None while the user has no state
+        if current is None:
             return {}
-        chans, la, lp, lo, lm = self.visits.get()
+        chans, la, lp, lo, lm = current
         return {c: (a, p, o, m) for c, a, p, o, m in zip(chans, la, lp, lo, lm)}
 
     def _store(self, entries: dict[str, tuple[int, int, int, int]]) -> None:
@@ -182,7 +183,8 @@ class VisitorFlagsProcessor(StatefulProcessor):
                             [entries[c][3] for c in names]))
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        entries = self._entries()
+        # Runs once per user, on the query's first start, before any input rows.
+        entries = {}
         for channel, ms in zip(initialState["channel_id"], initialState["event_ms"]):
             entries.setdefault(channel, (BEFORE_ALL, 0, 0, int(ms)))
         self._store(entries)
