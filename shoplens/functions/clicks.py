@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.metrics import count_decoded
+from shoplens.functions.metrics import count_decoded, fail_on_rejects
 from shoplens.functions.periods import hour_key, day_key, month_key
 
 CORRUPT = "_corrupt_record"
@@ -98,14 +98,18 @@ def click_rejects(messages: DataFrame) -> DataFrame:
             .select("partition", "offset", "reason", "value"))
 
 
-def valid_clicks(messages: DataFrame, wide: bool = False) -> DataFrame:
+def valid_clicks(messages: DataFrame, wide: bool = False, strict: bool = False) -> DataFrame:
     """Valid click records with the columns the click operators use.
 
     ``arrival_us`` is the broker time in microseconds; with ``partition`` and
     ``offset`` it orders records by arrival.  Copies (same partition and offset)
-    are still present; the flag operators drop them on the way.
+    are still present; the flag operators drop them on the way.  With ``strict``
+    the job fails on the first unusable record instead of skipping it.
     """
-    df = decode_clicks(messages).where(F.col("reason").isNull())
+    decoded = decode_clicks(messages)
+    if strict:
+        decoded = fail_on_rejects(decoded, "click")
+    df = decoded.where(F.col("reason").isNull())
     cols = [
         "partition", "offset",
         F.unix_micros(F.col("broker_ts")).alias("arrival_us"),

@@ -30,3 +30,14 @@ def shared(df: DataFrame, label: str) -> DataFrame:
     them instead of being re-planned (and its input re-read) per branch.
     """
     return df.observe(f"{label}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
+
+
+def fail_on_rejects(decoded: DataFrame, label: str) -> DataFrame:
+    """Strict mode: make the job fail on the first record with a reject reason.
+
+    For pipelines that must stop rather than quarantine; the error names the
+    reason, so the bad input can be found with the matching rejects query.
+    """
+    error = F.raise_error(F.concat(F.lit(f"rejected {label} record: "), F.col("reason")))
+    return decoded.where(F.when(F.col("reason").isNull(), F.lit(True))
+                         .otherwise(error.cast("boolean")))

@@ -178,3 +178,24 @@ def test_global_dense_rank(spark):
     got = sorted((r.v, r.rank) for r in global_dense_rank(df, "v", "rank").collect())
     assert got == [(1, 1), (1, 1), (5, 2), (5, 2), (7, 3), (9, 4), (9, 4), (1000, 5),
                    (5000, 6)]
+
+
+def test_composite_keys_and_strict_mode(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    values = [
+        change(I, [("a", "1", True), ("b", "x", True), ("v", "p", True)], offset=1),
+        change(I, [("a", "1", True), ("b", "y", True), ("v", "q", True)], offset=2),
+        change(U, [("a", "1", False), ("b", "y", False), ("v", "r", True)], offset=3),
+        change(I, [("a", "2", True), ("v", "s", True)], offset=4),  # no b: no key
+    ]
+    msgs = change_table(spark, values)
+    by_first = _replica(R.fold(R.change_log(valid_changes(msgs))))
+    assert set(by_first) == {("mysql.shop.commodity", "1"), ("mysql.shop.commodity", "2")}
+    composite = _replica(R.fold(R.change_log(valid_changes(msgs, key_columns=["a", "b"]))))
+    assert composite == {("mysql.shop.commodity", "1_x"): {"a": "1", "b": "x", "v": "p"},
+                         ("mysql.shop.commodity", "1_y"): {"a": "1", "b": "y", "v": "r"}}
+    assert valid_changes(msgs, strict=True).count() == 4
+    bad = change_table(spark, values + ["not json"])
+    with pytest.raises(PySparkException, match="rejected change record: not_object"):
+        valid_changes(bad, strict=True).count()
