@@ -4,7 +4,7 @@
 key that holds a large share of the data (a crawler account, one hot channel)
 would then be a single straggler.  :func:`with_previous` instead partitions by
 ``(key, split)``, where ``split`` is a coarse bucket that never decreases along
-the order (for example the hour of the ordering time).  Inside a piece ``lag``
+the order (for example the minute of the ordering time).  Inside a piece ``lag``
 finds the previous row; for the first row of each piece the previous row is the
 last row of the key's preceding piece, found from a small per-piece summary.
 """
