@@ -199,3 +199,16 @@ def test_composite_keys_and_strict_mode(spark):
     bad = change_table(spark, values + ["not json"])
     with pytest.raises(PySparkException, match="rejected change record: not_object"):
         valid_changes(bad, strict=True).count()
+
+
+def test_strict_orders_fail_on_bad_rows(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from shoplens.functions.orders import valid_orders
+    good = ("k1", json.dumps({"payMethod": "1", "payAmount": "2", "payTime": "2020-01-01 00:00:00"}))
+    df = spark.createDataFrame([good], "row_key string, cells string")
+    assert valid_orders(df, strict=True).count() == 1
+    bad = spark.createDataFrame([good, ("k2", "{broken")], "row_key string, cells string")
+    assert valid_orders(bad).count() == 1
+    with pytest.raises(PySparkException, match="rejected order record: bad_json"):
+        valid_orders(bad, strict=True).count()
