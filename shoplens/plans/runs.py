@@ -8,6 +8,8 @@ are decided on the driver; every run is an ordinary distributed job.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,22 +93,39 @@ def arrival_days(clicks: DataFrame) -> list[int]:
     return [r.d for r in days]
 
 
-def visitor_flags_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_flags_daily_batches(spark: SparkSession, data_dir: str,
+                                parallel_runs: int = 4) -> DataFrame:
     """Visitor flags computed one arrival day at a time over stored history.
 
     Each day's run reads the last-visit history stored by the previous day's run
     (none for the first), flags the day's clicks in arrival order, and stores the
-    updated history.  The union of the runs equals one run over all days.
+    updated history.  A day's history needs only the previous history and the
+    day's clicks, so the history chain is stored first and the daily flag runs,
+    each reading its stored predecessor, then go up to ``parallel_runs`` at a time
+    as concurrent Spark jobs.  The union of the runs equals one run over all days.
     """
     root = job_dir(spark, "daily_flags")
     # Decode once into a table partitioned by arrival day; each run reads one day.
     clicks = write_parquet(
         clicks_of(spark, data_dir).withColumn("_day", arrival_day(F.col("arrival_us"))),
         f"{root}/clicks", partition_by=["_day"])
+    days = arrival_days(clicks)
+
+    def day_clicks(day: int) -> DataFrame:
+        return clicks.where(F.col("_day") == F.lit(day)).drop("_day")
+
+    before: list[DataFrame | None] = []
     stored = None
-    for i, day in enumerate(arrival_days(clicks)):
-        batch = clicks.where(F.col("_day") == F.lit(day)).drop("_day")
-        flags = visitor_flags(batch, order="arrival", stored=stored).select(*FLAG_COLUMNS)
-        flags.write.mode("errorifexists").parquet(f"{root}/flags/day={day}")
-        stored = write_parquet(updated_history(stored, batch), f"{root}/history/run={i}")
+    for i, day in enumerate(days):
+        before.append(stored)
+        stored = write_parquet(updated_history(stored, day_clicks(day)),
+                               f"{root}/history/run={i}")
+
+    def flag_day(i: int) -> None:
+        flags = visitor_flags(day_clicks(days[i]), order="arrival", stored=before[i])
+        flags.select(*FLAG_COLUMNS).write.mode("errorifexists") \
+            .parquet(f"{root}/flags/day={days[i]}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_runs)) as pool:
+        list(pool.map(flag_day, range(len(days))))
     return spark.read.parquet(f"{root}/flags").select(*FLAG_COLUMNS)
