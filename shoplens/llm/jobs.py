@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import fertility, packing, passage_search, token_files, url_rules, warc
+from shoplens.llm import (fertility, packing, passage_search, severity, similar_texts, token_files,
+                          url_rules, warc)
 from shoplens.llm.files import stored
 from shoplens.llm.tokens import vocabulary_path
 
@@ -36,6 +37,22 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regexp_extract("refers_to", page, 1).cast("long").alias("refers_to"))
 
 
+def labelled_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> severity.OrdinalModel:
+    """The toxicity model fitted on labelled documents of ``docs``."""
+    return severity.fit_toxicity(docs, table(spark, data_dir, "labels"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, its severity grade and its expected severity."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return severity.grade_toxicity(docs, labelled_model(spark, docs, data_dir)).drop("text")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of each document; links share 85 in 100 of their four-word shingles."""
+    return similar_texts.link_similar(table(spark, data_dir, "documents"), width=4, percent=85)
+
+
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")

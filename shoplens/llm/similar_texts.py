@@ -234,3 +234,24 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
             .select(F.col("key").alias(id_col), "n_shingles",
                     F.when(F.col("key").isNotNull(), F.coalesce("component_id", "key"))
                     .alias("component_id")))
+
+
+def one_per_component(docs: DataFrame, linked: DataFrame, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """``docs`` with only the least id of every component of ``linked``, a stored table.
+
+    Of rows repeated with the same id and text one stays.  Documents without an id stay.
+    """
+    others = linked.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct()
+    repeated = linked.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1")
+
+    def sized(ids):
+        return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+    kept = docs.join(sized(others), id_col, "left_anti")
+    if repeated.isEmpty():
+        return kept.select(*docs.columns)
+    repeated = sized(repeated.select(id_col))
+    return (kept.join(repeated, id_col, "left_anti")
+            .unionByName(kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col]))
+            .select(*docs.columns))
