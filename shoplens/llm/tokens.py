@@ -2,13 +2,15 @@
 
 Subword tokenizers cut a text at white space before they merge, so the ids of a text
 are the ids of its white-space-delimited pieces in order.  Texts repeat most of their
-words: a cache from piece to ids, kept per worker process, saves most of the work.
+words: a cache from piece to ids, kept per worker process, saves most of the work.  They
+also part closing punctuation from a word, so a word is encoded once for all its endings.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +26,10 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+_BLANKS = " \t\n\r\x0b\x0c"
+_ENDINGS = ".,;:!?"
+
+
 def pieces(text: str) -> list[str]:
     """The text cut before each word's leading space and around other white space."""
     if _IRREGULAR.search(text):
@@ -37,16 +43,26 @@ class TextEncoder(dict):
     At most ``max_pieces`` pieces are remembered; then the cache starts anew.
     """
 
-    def __init__(self, path: str, max_pieces: int = 1_000_000):
+    def __init__(self, path: str, max_pieces: int = 1_500_000):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.max_pieces = max_pieces
+        # Whether letter case and spaces around a word make no difference.
+        self.folds = self._ids(" Ab ") == self._ids("ab")
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        value = self[piece] = np.array(ids, "<u4").tobytes()
+        word = piece.strip(_BLANKS).lower() if self.folds and piece.isascii() else piece
+        stem = word.rstrip(_ENDINGS)
+        if stem != word and stem[-1:].isalnum():
+            value = self[stem] + self[word[len(stem):]]
+        else:
+            value = self._ids(word) if word == piece else self[word]
+        self[piece] = value
         return value
 
     def encode(self, text: str | None, end: int | None = None) -> np.ndarray:
