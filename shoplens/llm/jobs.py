@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (fertility, packing, passage_search, severity, similar_texts, token_files,
-                          url_rules, warc)
+from shoplens.llm import (attention_lm, fertility, packing, passage_search, severity, similar_texts,
+                          token_files, url_rules, warc)
 from shoplens.llm.files import stored
 from shoplens.llm.tokens import vocabulary_path
 
@@ -48,6 +48,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return severity.grade_toxicity(docs, labelled_model(spark, docs, data_dir)).drop("text")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a model trained on nine tenths of them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = attention_lm.fit(docs.where(~attention_lm.held_out()), vocabulary_path(BYTE_VOCABULARY))
+    return attention_lm.score(docs, model).select(
+        "doc_id", attention_lm.held_out().alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of each document; links share 85 in 100 of their four-word shingles."""
     return similar_texts.link_similar(table(spark, data_dir, "documents"), width=4, percent=85)
