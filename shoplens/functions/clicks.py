@@ -17,7 +17,7 @@ from shoplens.functions.metrics import count_decoded, fail_on_rejects
 from shoplens.functions.periods import hour_key, day_key, month_key
 
 CORRUPT = "_corrupt_record"
-JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
 
 ENVELOPE_SCHEMA = f"count STRING, message STRING, timestamp STRING, {CORRUPT} STRING"
 
@@ -45,10 +45,19 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 DIGITS_TEXT = r"^[0-9]+$"
 
 
+#: The last millisecond of the year 9999.
+LAST_MS = 253_402_300_799_999
+
+
+def is_one_object(text: Column) -> Column:
+    """True when ``text`` starts as an object and nothing but space follows its end."""
+    return text.rlike(r"^\s*\{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+
+
 def looks_like_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is a JSON object that ``parsed`` (its from_json) read cleanly."""
+    """True when ``text`` is one JSON object that ``parsed`` (its from_json) read cleanly."""
     return F.coalesce(
-        text.rlike(r"^\s*\{") & parsed.isNotNull() & parsed[CORRUPT].isNull(),
+        is_one_object(text) & parsed.isNotNull() & parsed[CORRUPT].isNull(),
         F.lit(False),
     )
 
@@ -72,7 +81,8 @@ def decode_clicks(messages: DataFrame) -> DataFrame:
     env_ok = looks_like_object(F.col("value"), F.col("_env"))
     msg_ok = looks_like_object(F.col("_env.message"), F.col("_click"))
     count_ok = _is_long_text(F.col("_env.count"), INTEGER_TEXT)
-    ts_ok = _is_long_text(F.col("_env.timestamp"), DIGITS_TEXT)
+    ts_ok = _is_long_text(F.col("_env.timestamp"), DIGITS_TEXT) \
+        & (F.col("_env.timestamp").try_cast("bigint") <= LAST_MS)
 
     reason = (
         F.when(~env_ok, "not_object")

@@ -65,7 +65,7 @@ def channel_totals_accumulate(spark: SparkSession, data_dir: str, batches: int =
     # Decode once; every run then reads its slice of the stored narrow table.
     clicks = write_parquet(clicks_of(spark, data_dir), f"{root}/clicks")
     cuts = arrival_cuts(clicks, batches)
-    for batch_id in [*range(len(cuts) + 1), replay]:
+    for batch_id in [*range(len(cuts) + 1), min(replay, len(cuts))]:
         applied = ledger.applied()
         if batch_id in applied:
             continue

@@ -27,16 +27,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
                min_partitions: int | None = None) -> DataFrame:
     """Read one input table by name from a data folder.
 
-    A table stored as one unsplittable file (one Parquet row group) would be
-    decoded by a single task.  When the scan yields fewer splits than the
-    session's parallelism, its rows are spread round-robin first, so the costly
-    JSON decoding downstream uses every core.  Large tables already scan in many
-    splits and are left alone.
+    A table that scans as a single split (one small file) would be decoded by a
+    single task, so its rows are spread round-robin first.  All other tables keep
+    their splits.  ``min_partitions`` asks for as many in any case.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
+    splits = df.rdd.getNumPartitions()
+    if splits < (min_partitions or 2):
+        df = df.repartition(min_partitions or spark.sparkContext.defaultParallelism)
     return df
 
 

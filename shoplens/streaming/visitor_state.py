@@ -8,10 +8,10 @@ small, fixed set, so a state row stays small, while a micro-batch makes one
 state call per user instead of one per pair (the per-key cost of a Python state
 function dominates otherwise).
 
-Within a micro-batch a pair's rows are sorted by arrival; rows at or before the
-stored arrival key were already processed (a re-delivered copy or a replayed
-batch) and are dropped, so the output is the same however the stream is cut into
-micro-batches and restarted.
+Within a micro-batch a pair's rows are sorted by arrival.  Each topic partition is read
+in offset order, so a row at or below the highest offset that the user's state has seen
+of its partition is a copy and is dropped.  Rows of a partition that lags behind others
+are new, however old their arrival.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ STATE_SCHEMA = T.StructType([
     T.StructField("last_partition", T.ArrayType(T.IntegerType())),
     T.StructField("last_offset", T.ArrayType(T.LongType())),
     T.StructField("last_ms", T.ArrayType(T.LongType())),
+    T.StructField("seen_partitions", T.ArrayType(T.IntegerType())),
+    T.StructField("seen_offsets", T.ArrayType(T.LongType())),
 ])
 FLAG_NAMES = ("is_new", "is_hour_new", "is_day_new", "is_month_new")
 STORED_COLUMN = "stored_ms"
@@ -58,80 +60,66 @@ def _flags(ms: np.ndarray, prev: np.ndarray, has_prev: np.ndarray) -> dict[str,
     }
 
 
-def advance_user(pdf: pd.DataFrame, entries: dict[str, tuple[int, int, int, int]],
-                 columns: list[str] | None = None) \
-        -> tuple[pd.DataFrame, dict[str, tuple[int, int, int, int]]]:
-    """Flag one user's new rows against its per-channel entries; return the
-    flagged rows (``columns`` plus the flags) and the updated entries.
+class UserState:
+    """A user's last visit per channel, and the highest offset seen per topic partition."""
 
-    Works on the column arrays directly: sorting, de-duplication and the flag
-    arithmetic are numpy operations, and one DataFrame is built at the end.
+    def __init__(self, row=None):
+        chans, arrivals, parts, offsets, times, seen_parts, seen = row or ([],) * 7
+        self.visits = dict(zip(chans, zip(arrivals, parts, offsets, times)))
+        self.seen = dict(zip(seen_parts, seen))
+
+    def row(self) -> tuple:
+        names, parts = sorted(self.visits), sorted(self.seen)
+        return (names, *([self.visits[c][k] for c in names] for k in range(4)),
+                parts, [self.seen[p] for p in parts])
+
+
+def advance_user(pdf: pd.DataFrame, state: UserState, columns: list[str] | None = None) -> pd.DataFrame:
+    """Flag one user's new rows against ``state``, and update it.
+
+    Rows at or below the highest offset seen of their topic partition are copies.  Works
+    on the column arrays directly; one DataFrame is built at the end.
     """
     columns = [c for c in (columns or list(pdf.columns)) if c not in FLAG_NAMES]
     data = {c: pdf[c].to_numpy() for c in pdf.columns}
-    ch = data["channel_id"]
-    arr = data["arrival_us"].astype(np.int64, copy=False)
-    part = data["partition"].astype(np.int64, copy=False)
-    off = data["offset"].astype(np.int64, copy=False)
+    order = np.lexsort((data["offset"], data["partition"], data["arrival_us"],
+                        data["channel_id"].astype(str)))
+    data = {c: v[order] for c, v in data.items()}
+    ch, part, off = data["channel_id"], data["partition"], data["offset"]
+    keep = off > np.array([state.seen.get(p, -1) for p in part.tolist()], np.int64)
+    keep[1:] &= ~((ch[1:] == ch[:-1]) & (part[1:] == part[:-1]) & (off[1:] == off[:-1]))
+    data = {c: v[keep] for c, v in data.items()}
+    ch, ms = data["channel_id"], data["event_ms"].astype(np.int64, copy=False)
     n = len(ch)
-    if n > 1:
-        order = np.lexsort((off, part, arr, ch.astype(str)))
-        data = {c: v[order] for c, v in data.items()}
-        ch, arr, part, off = ch[order], arr[order], part[order], off[order]
-    ms = data["event_ms"].astype(np.int64, copy=False)
+    prev, has_prev = np.zeros(n, np.int64), np.ones(n, bool)
+    prev[1:] = ms[:-1]
+    starts = np.flatnonzero(np.r_[True, ch[1:] != ch[:-1]]).tolist() if n else []
     stored = data.get(STORED_COLUMN)
-
-    keep = np.ones(n, dtype=bool)
-    prev = np.zeros(n, dtype=np.int64)
-    has_prev = np.ones(n, dtype=bool)
-    if n > 1:
-        same_channel = ch[1:] == ch[:-1]
-        keep[1:] = ~(same_channel & (part[1:] == part[:-1]) & (off[1:] == off[:-1]))
-        prev[1:] = ms[:-1]
-        starts = np.flatnonzero(np.r_[True, ~same_channel]).tolist()
-    else:
-        starts = [0]
-    ends = starts[1:] + [n]
-    entries = dict(entries)
-    for s, e in zip(starts, ends):
-        channel = ch[s]
-        entry = entries.get(channel)
-        if entry is not None:
-            la, lp, lo, lm = entry
-            a, p, o = arr[s:e], part[s:e], off[s:e]
-            seen = (a < la) | ((a == la) & ((p < lp) | ((p == lp) & (o <= lo))))
-            done = int(seen.sum())  # a prefix: rows are in arrival order
-            keep[s:s + done] = False
-            if s + done < e:
-                prev[s + done] = lm
-        elif stored is not None and stored[s] is not None and not pd.isna(stored[s]):
+    for s, e in zip(starts, [*starts[1:], n]):
+        visit = state.visits.get(ch[s])
+        if visit is not None:
+            prev[s] = visit[3]
+        elif stored is not None and not pd.isna(stored[s]):
             prev[s] = int(stored[s])
         else:
             has_prev[s] = False
-        kept = np.flatnonzero(keep[s:e])
-        if len(kept):
-            last = s + int(kept[-1])
-            entries[channel] = (int(arr[last]), int(part[last]), int(off[last]), int(ms[last]))
-
-    # A dropped copy sits right after its twin, so the next kept row's previous
-    # row is still a copy of the same click.
-    out = {c: data[c][keep] for c in columns}
-    out.update(_flags(ms[keep], prev[keep], has_prev[keep]))
-    return pd.DataFrame(out), entries
+        last = tuple(int(data[c][e - 1]) for c in ("arrival_us", "partition", "offset", "event_ms"))
+        # A partition that lags brings older clicks; the last one to arrive stays.
+        state.visits[ch[s]] = last if visit is None else max(visit, last)
+    for p, o in zip(data["partition"].tolist(), data["offset"].tolist()):
+        state.seen[p] = max(o, state.seen.get(p, -1))
+    out = {c: data[c] for c in columns}
+    out.update(_flags(ms, prev, has_prev))
+    return pd.DataFrame(out)
 
 
 def _advance(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState,
              columns: list[str]) -> Iterator[pd.DataFrame]:
     frames = list(pdfs)
     pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    entries = {}
-    if state.exists:
-        chans, la, lp, lo, lm = state.get
-        entries = {c: (a, p, o, m) for c, a, p, o, m in zip(chans, la, lp, lo, lm)}
-    out, entries = advance_user(pdf, entries, columns)
-    names = sorted(entries)
-    state.update((names, [entries[c][0] for c in names], [entries[c][1] for c in names],
-                  [entries[c][2] for c in names], [entries[c][3] for c in names]))
+    user = UserState(state.get if state.exists else None)
+    out = advance_user(pdf, user, columns)
+    state.update(user.row())
     if len(out):
         yield out
 
@@ -154,7 +142,7 @@ def with_stream_flags(clicks: DataFrame) -> DataFrame:
         advance, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-# Arrival key of a stored visit: before every click, so no click is taken as seen.
+# Arrival key of a stored visit: before every click.
 BEFORE_ALL = -(2 ** 63)
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -169,31 +157,20 @@ class VisitorFlagsProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.visits = handle.getValueState("visits", STATE_SCHEMA)
 
-    def _entries(self) -> dict[str, tuple[int, int, int, int]]:
-        current = self.visits.get()  # None while the user has no state
-        if current is None:
-            return {}
-        chans, la, lp, lo, lm = current
-        return {c: (a, p, o, m) for c, a, p, o, m in zip(chans, la, lp, lo, lm)}
-
-    def _store(self, entries: dict[str, tuple[int, int, int, int]]) -> None:
-        names = sorted(entries)
-        self.visits.update((names, [entries[c][0] for c in names],
-                            [entries[c][1] for c in names], [entries[c][2] for c in names],
-                            [entries[c][3] for c in names]))
-
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        # Runs once per user, on the query's first start, before any input rows.
-        entries = {}
+        # Runs on the query's first start, before any input rows, once for each part of
+        # a user's history that reaches the worker.
+        user = UserState(self.visits.get())
         for channel, ms in zip(initialState["channel_id"], initialState["event_ms"]):
-            entries.setdefault(channel, (BEFORE_ALL, 0, 0, int(ms)))
-        self._store(entries)
+            user.visits.setdefault(channel, (BEFORE_ALL, 0, 0, int(ms)))
+        self.visits.update(user.row())
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         frames = list(rows)
         pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        out, entries = advance_user(pdf, self._entries(), self.columns)
-        self._store(entries)
+        user = UserState(self.visits.get())
+        out = advance_user(pdf, user, self.columns)
+        self.visits.update(user.row())
         if len(out):
             yield out
 
