@@ -223,9 +223,10 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
         whole = (rest.withColumn("side", F.lit(1)).withColumn("two", place)
                  .withColumn("one", every("outer")))
         columns = [c for c in group_columns if c != "text"]
-        sides = outside.select(*columns).union(whole.select(*columns)).join(texts, "key")
-        more = sides.select(*group_columns).groupBy("family", "one", "two") \
-            .applyInArrow(_linker(edge, width, percent), edge)
+        sides = stored(outside.select(*columns).union(whole.select(*columns)), "sides")
+        few = sides.count() <= BROADCAST_ROWS
+        more = (texts.join(F.broadcast(sides) if few else sides, "key").select(*group_columns)
+                .groupBy("family", "one", "two").applyInArrow(_linker(edge, width, percent), edge))
         pieces = components(links.union(more))
 
     named = stored(classes.join(pieces.withColumnRenamed("node", "key"), "key", "left")
