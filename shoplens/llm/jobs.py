@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (attention_lm, fertility, packing, passage_search, severity, similar_texts,
-                          token_files, url_rules, warc)
+from shoplens.llm import (attention_lm, fertility, licences, packing, passage_search, severity,
+                          similar_texts, token_files, url_rules, warc)
 from shoplens.llm.files import stored
 from shoplens.llm.tokens import vocabulary_path
 
@@ -48,6 +48,16 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return severity.grade_toxicity(docs, labelled_model(spark, docs, data_dir)).drop("text")
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes; ``licence`` is the most similar one."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = licences.find_licences(docs)
+    best = F.sort_array(F.transform("licences", lambda m: F.struct(
+        (-m["similarity"]).alias("distance"), m["licence"].alias("licence"))))
+    return found.select("doc_id", F.get(best, F.lit(0))["licence"].alias("licence"),
+                        F.array_max(F.col("licences.similarity")).alias("similarity"), "licences")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a model trained on nine tenths of them."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
