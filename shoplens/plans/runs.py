@@ -18,7 +18,7 @@ from shoplens.operators.visitor_flags import PAIR, last_visits, visitor_flags
 from shoplens.plans.clicks import FLAG_COLUMNS, clicks_of
 from shoplens.session import job_dir
 from shoplens.sources.ledger import BatchLedger, accumulate, current_totals
-from shoplens.sources.tables import write_parquet
+from shoplens.sources.tables import write_once, write_parquet
 
 TOTAL_MEASURES = ["pv", "uv", "old_count"]
 
@@ -69,11 +69,10 @@ def channel_totals_accumulate(spark: SparkSession, data_dir: str, batches: int =
         applied = ledger.applied()
         if batch_id in applied:
             continue
-        stored = spark.read.parquet(ledger.batch_path("history", applied[-1])) \
-            if applied else None
+        stored = ledger.read("history", applied[-1]) if applied else None
         batch = clicks.where(_run_filter(cuts, batch_id))
         flagged = visitor_flags(batch, order="arrival", stored=stored)
-        write_parquet(updated_history(stored, batch), ledger.batch_path("history", batch_id))
+        write_once(updated_history(stored, batch), ledger.batch_path("history", batch_id))
         accumulate(ledger, batch_id, period_metrics(flagged), METRIC_KEYS, TOTAL_MEASURES)
     return current_totals(ledger).select(*METRIC_KEYS, *TOTAL_MEASURES)
 

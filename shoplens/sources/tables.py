@@ -7,6 +7,7 @@ lazy DataFrames so that Catalyst can prune columns and push filters into the sca
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,25 +59,41 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return _read_back(df, path)
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
-    from shoplens.sources.ledger import path_exists
-    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path of ``path`` and the file system it lies on."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def complete_writes(spark: SparkSession, folder: str, each_below: bool = False) -> list[str]:
+    """The folder that :func:`write_once` completed for ``folder``, or none.
+
+    With ``each_below``, those of all folders directly in ``folder``.
+    """
+    pattern, fs = _file_system(spark, os.path.join(folder, "*" if each_below else "", "_complete-*"))
+    first = {}
+    for status in fs.globStatus(pattern) or []:
+        marker = status.getPath()
+        parent = marker.getParent().toString()
+        first.setdefault(parent, f"{parent}/{marker.getName().removeprefix('_complete-')}")
+    return list(first.values())
 
 
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a deterministic result for one batch id, at most once.
 
-    A replayed batch finds the committed folder and keeps it (same content); a
-    write that failed before committing left only hidden temporary files, and the
-    new attempt completes the folder.  Nothing is deleted.
+    Every attempt writes to a folder of its own below ``path`` and, when it is complete,
+    leaves an empty marker file with that folder's name.  Readers open only the folder
+    that :func:`complete_writes` names, so files of an attempt that broke off never
+    count, and a replayed batch keeps what is stored.
     """
-    if not committed(df.sparkSession, path):
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return _read_back(df, path)
+    spark = df.sparkSession
+    if not complete_writes(spark, path):
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        write_parquet(df, os.path.join(path, attempt), partition_by)
+        marker, fs = _file_system(spark, os.path.join(path, f"_complete-{attempt}"))
+        fs.create(marker).close()
+    return _read_back(df, complete_writes(spark, path)[0])
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> DataFrame:

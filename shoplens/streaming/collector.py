@@ -17,8 +17,6 @@ from shoplens.sources.tables import CLICK_POSTS
 from shoplens.sources.topics import POST_SCHEMA, Topic, read_topic_stream
 from shoplens.streaming.clicks import _run, _start, input_topic
 
-COLLECT_COLUMNS = ["request_id", "envelope", "received_ms"]
-
 
 def envelopes(posts: DataFrame) -> DataFrame:
     """Wrap each posted body in an envelope with count 1 and its receive time."""
@@ -31,12 +29,22 @@ def envelopes(posts: DataFrame) -> DataFrame:
                         received_ms.alias("received_ms"))
 
 
+def as_topic_records(collected: DataFrame) -> DataFrame:
+    """Envelopes with the columns of a file-backed click topic of one partition.
+
+    Request ids are unique and rise with arrival, so they serve as offsets.
+    """
+    return collected.select(F.lit(0).alias("partition"), F.col("request_id").alias("offset"),
+                            F.timestamp_millis("received_ms").alias("broker_ts"),
+                            F.col("envelope").alias("value"))
+
+
 def click_collect(spark: SparkSession, data_dir: str, source: Topic | None = None,
                   topic: Topic | None = None, root: str | None = None) -> DataFrame:
     """Read posted click bodies as they arrive and publish their envelopes.
 
-    Without a Kafka topic the envelopes go to a Parquet folder; returns the
-    published rows.
+    Without a Kafka topic the envelopes go to a Parquet folder, which the click jobs
+    read as their topic; returns the published rows.
     """
     source = source or input_topic(data_dir, CLICK_POSTS)
     root = root or job_dir(spark, "click_collect")
@@ -51,5 +59,8 @@ def click_collect(spark: SparkSession, data_dir: str, source: Topic | None = Non
             stream = stream.option(k, v)
         _run(stream.start())
         return out
-    _run(_start(out, checkpoint, topic.path))
-    return spark.read.schema(out.schema).parquet(topic.path).select(*COLLECT_COLUMNS)
+    records = as_topic_records(out)
+    _run(_start(records, checkpoint, topic.path))
+    return spark.read.schema(records.schema).parquet(topic.path).select(
+        F.col("offset").alias("request_id"), F.col("value").alias("envelope"),
+        F.unix_millis("broker_ts").alias("received_ms"))
