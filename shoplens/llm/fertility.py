@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.llm.arrow import append_columns, without
+from shoplens.llm.files import stored
 
 MEASURES = T.StructType([
     *[T.StructField(n, T.LongType()) for n in
@@ -38,6 +39,8 @@ MEASURES = T.StructType([
     *[T.StructField(n, T.DoubleType()) for n in
       ("chars_per_token", "byte_share", "token_entropy")]])
 
+BROADCAST_GROUPS = 100_000
+
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\r\x0b\x0c"
 
@@ -141,6 +144,9 @@ def judge(measured: DataFrame, group_col: str = "lang", length_band: float = 1.2
                                                band["chars_per_token"] * length_band)
               & (F.col("token_entropy") >= least_entropy * band["token_entropy"])
               & (F.col("byte_share") <= band["byte_share"] + byte_band))
+    groups = stored(groups, "fertility_medians")
+    if groups.count() <= BROADCAST_GROUPS:      # spares the texts a shuffle by group
+        groups = F.broadcast(groups)
     return (df.join(groups, df[group_col] == F.col("_group"), "left")
             .join(F.broadcast(overall), how="left")      # one row
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
