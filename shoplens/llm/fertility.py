@@ -127,19 +127,19 @@ def judge(measured: DataFrame, group_col: str = "lang", length_band: float = 1.2
     * its token entropy is at least ``least_entropy`` times the median, and
     * its byte share exceeds the median by at most ``byte_band``.
 
-    Groups of fewer than ``least_group`` such documents, and a null group, are held
-    against the medians of the whole table.  ``measured`` is read twice: pass a stored
-    table, not a plan that measures again.
+    Characters per token differ between languages by more than any useful band, so other
+    languages' medians say nothing about a document: one without a group, or whose group
+    has fewer than ``least_group`` such documents, is judged by the base rules alone.
+    ``measured`` is read twice: pass a stored table, not a plan that measures again.
     """
     df = without(measured, ["base_failed", "kept"]).withColumn("base_failed", base_failed())
     usual = F.struct(*[F.percentile_approx(c, 0.5, 10_000).alias(c)
                        for c in ("chars_per_token", "byte_share", "token_entropy")])
     sound = df.where(~F.col("base_failed"))
-    overall = sound.agg(usual.alias("_all"))
     groups = (sound.groupBy(F.col(group_col).alias("_group"))
               .agg(usual.alias("_own"), F.count("*").alias("_n"))
               .where(F.col("_n") >= least_group).drop("_n"))
-    band = F.coalesce("_own", "_all")
+    band = F.col("_own")
     inside = (F.col("chars_per_token").between(band["chars_per_token"] / length_band,
                                                band["chars_per_token"] * length_band)
               & (F.col("token_entropy") >= least_entropy * band["token_entropy"])
@@ -148,6 +148,5 @@ def judge(measured: DataFrame, group_col: str = "lang", length_band: float = 1.2
     if groups.count() <= BROADCAST_GROUPS:      # spares the texts a shuffle by group
         groups = F.broadcast(groups)
     return (df.join(groups, df[group_col] == F.col("_group"), "left")
-            .join(F.broadcast(overall), how="left")      # one row
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
-            .drop("_group", "_own", "_all"))
+            .withColumn("kept", ~F.col("base_failed") & (band.isNull() | inside))
+            .drop("_group", "_own"))
