@@ -15,6 +15,7 @@ n_repeat_words     words inside three-word windows that occur at least twice
 chars_per_token    word characters per token of the vocabulary
 byte_share         share of tokens that are single bytes for unknown characters
 token_entropy      entropy in bits of the text's own token distribution
+window_entropy     the same within windows of 50 tokens, on average
 =================  ==========================================================
 
 Null and empty texts have no words: all counts are 0 and the token measures are null.
@@ -37,8 +38,9 @@ MEASURES = T.StructType([
     *[T.StructField(n, T.LongType()) for n in
       ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
     *[T.StructField(n, T.DoubleType()) for n in
-      ("chars_per_token", "byte_share", "token_entropy")]])
+      ("chars_per_token", "byte_share", "token_entropy", "window_entropy")]])
 
+WINDOW = 50        # tokens; no text of the 50 words that the base rules ask for has fewer
 BROADCAST_GROUPS = 100_000
 
 SYMBOLS = "#*$%&|<>"
@@ -68,6 +70,20 @@ def duplicate_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
+def window_entropy(tokens: np.ndarray) -> float:
+    """Mean entropy in bits of windows that cover all tokens; the last one ends with the text.
+
+    Unlike the entropy of a whole text, it doesn't grow with the text's length.
+    """
+    size = min(WINDOW, len(tokens))
+    starts = np.minimum(np.arange(0, len(tokens), size), len(tokens) - size)
+    rows = np.sort(tokens[starts[:, None] + np.arange(size)], axis=1)
+    first = np.ones(rows.shape, bool)
+    first[:, 1:] = rows[:, 1:] != rows[:, :-1]
+    counts = np.diff(np.append(np.flatnonzero(first), rows.size))
+    return float(np.log2(size) - (counts * np.log2(counts)).sum() / rows.size)
+
+
 class FertilityMeter:
     """Measures texts with a SentencePiece vocabulary; remembers words already split."""
 
@@ -90,14 +106,14 @@ class FertilityMeter:
         base = (len(words), chars, sum(map(text.count, SYMBOLS)), duplicate_lines(text),
                 repeated_words(words))
         if not words:
-            return *base, None, None, None
+            return *base, None, None, None, None
         if len(self.ids) > self.max_words:
             self.ids.clear()
         tokens = np.frombuffer(b"".join(map(self._word_ids, words)), "<u4")
         _, counts = np.unique(tokens, return_counts=True)
         shares = counts / len(tokens)
         return (*base, chars / len(tokens), float(self.is_byte[tokens].mean()),
-                float(-(shares * np.log2(shares)).sum()))
+                float(-(shares * np.log2(shares)).sum()), window_entropy(tokens))
 
 
 def measure(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
@@ -124,7 +140,7 @@ def judge(measured: DataFrame, group_col: str = "lang", length_band: float = 1.2
     documents of its group (language or script) that pass them,
 
     * its characters per token lie within a factor ``length_band``,
-    * its token entropy is at least ``least_entropy`` times the median, and
+    * its window entropy is at least ``least_entropy`` times the median, and
     * its byte share exceeds the median by at most ``byte_band``.
 
     Characters per token differ between languages by more than any useful band, so other
@@ -134,7 +150,7 @@ def judge(measured: DataFrame, group_col: str = "lang", length_band: float = 1.2
     """
     df = without(measured, ["base_failed", "kept"]).withColumn("base_failed", base_failed())
     usual = F.struct(*[F.percentile_approx(c, 0.5, 10_000).alias(c)
-                       for c in ("chars_per_token", "byte_share", "token_entropy")])
+                       for c in ("chars_per_token", "byte_share", "window_entropy")])
     sound = df.where(~F.col("base_failed"))
     groups = (sound.groupBy(F.col(group_col).alias("_group"))
               .agg(usual.alias("_own"), F.count("*").alias("_n"))
@@ -142,7 +158,7 @@ def judge(measured: DataFrame, group_col: str = "lang", length_band: float = 1.2
     band = F.col("_own")
     inside = (F.col("chars_per_token").between(band["chars_per_token"] / length_band,
                                                band["chars_per_token"] * length_band)
-              & (F.col("token_entropy") >= least_entropy * band["token_entropy"])
+              & (F.col("window_entropy") >= least_entropy * band["window_entropy"])
               & (F.col("byte_share") <= band["byte_share"] + byte_band))
     groups = stored(groups, "fertility_medians")
     if groups.count() <= BROADCAST_GROUPS:      # spares the texts a shuffle by group
