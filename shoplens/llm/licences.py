@@ -1,19 +1,19 @@
 """Finding licences in texts: Dice similarity of word bigrams to licence templates.
 
-A text is normalised to lower-case words without punctuation.  Every stretch of it as long
-as a template is compared with that template: twice the bigrams both have, counted with
-repeats, over the bigrams of both.  A stretch is first cut to its first and last bigram
-that the template has too.
-
-Size bounds prune the templates: a stretch that reaches the least similarity ``s`` shares at
-least ``s / (2 - s)`` of a template's bigrams, so a template is compared only where so many
-bigrams of it lie within its length.  Most texts are left with no template at all.
+A text is normalised to lower-case words without punctuation.  Its stretches are compared
+with each template: twice the bigrams both have, counted with repeats, over the bigrams of
+both.  From each start the most similar stretch counts, whatever its length.
+
+Size bounds prune the comparisons: a stretch that reaches the least similarity ``s`` shares at
+least ``s / (2 - s)`` of a template's bigrams and is at most ``(2 - s) / s`` times as long, so
+a template is compared only where so many bigrams of it lie within that length.  Most texts
+are left with no template at all.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from math import ceil
 
 import numpy as np
@@ -78,9 +78,19 @@ class LicenceFinder:
         needed = ceil(self.least * size / (2 - self.least) - 1e-9)
         if len(places) < needed:
             return
-        ends = np.searchsorted(places, places + size)       # the last place within reach, plus one
+        reach = int(size * (2 - self.least) / self.least + 1e-9)
+        ends = np.searchsorted(places, places + reach)      # the last place within reach, plus one
         dense = np.flatnonzero(ends - np.arange(len(places)) >= needed)
-        ids, places, ends = bigrams[places].tolist(), places.tolist(), ends.tolist()
+        if not len(dense):
+            return
+        ids, ends = bigrams[places].tolist(), ends.tolist()
+        # A place adds to what both have unless the stretch holds the template's number of
+        # its bigram before it: unless it starts at or before that many occurrences back.
+        seen, back = defaultdict(list), np.full(len(places), -1)
+        for i, bigram in enumerate(ids):
+            if len(seen[bigram]) >= counts[bigram]:
+                back[i] = seen[bigram][-counts[bigram]]
+            seen[bigram].append(i)
         inside, common, low, high = Counter(), 0, 0, 0
         for first in dense.tolist():
             if first >= high:
@@ -93,10 +103,13 @@ class LicenceFinder:
                 common -= inside[ids[low]] <= counts[ids[low]]
                 inside[ids[low]] -= 1
                 low += 1
-            length = places[high - 1] - places[first] + 1
-            similarity = 2 * common / (length + size)
-            if similarity >= self.least:
-                yield similarity, size, places[first], length + 1, licence
+            if common < needed:
+                continue
+            lengths = places[first:high] - places[first] + 1
+            similarities = 2 * np.cumsum(back[first:high] < first) / (lengths + size)
+            best = similarities.argmax()
+            if similarities[best] >= self.least:
+                yield float(similarities[best]), size, int(places[first]), int(lengths[best]) + 1, licence
 
 
 def find_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
