@@ -1,11 +1,13 @@
 """Texts of public licences and of the usual notices that refer to them.
 
 Each entry is (SPDX identifier, text).  Names of holders and years are left out, as they
-differ from use to use.
+differ from use to use.  Long texts are files in ``licence_texts``.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
@@ -15,6 +17,7 @@ NOTICES = [
     ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
@@ -54,6 +57,9 @@ TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF TH
 EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+FILES = ["Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "CC0-1.0",
+         "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0"]
+
 FULL_TEXTS = [
     ("MIT", """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software
@@ -82,6 +88,23 @@ PERFORMANCE OF THIS SOFTWARE.
 """),
     ("BSD-2-Clause", _BSD_CLAUSES + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_CLAUSES + _BSD_NAMES_CLAUSE + _BSD_DISCLAIMER),
+    *[(name, files("shoplens.llm").joinpath("licence_texts", f"{name}.txt").read_text("utf-8"))
+      for name in FILES],
+]
+
+
+def _gnu_header(kind: str, version: str, work: str = "program") -> str:
+    return f"""
+This {work} is free software: you can redistribute it and/or modify it under the terms of the
+GNU {kind} Public License as published by the Free Software Foundation, either version {version} of
+the License, or (at your option) any later version.
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See
+the GNU {kind} Public License for more details.
+"""
+
+
+HEADERS = [
     ("Apache-2.0", """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
 except in compliance with the License. You may obtain a copy of the License at
@@ -91,14 +114,11 @@ License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF
 either express or implied. See the License for the specific language governing permissions
 and limitations under the License.
 """),
-    ("GPL-3.0", """
-This program is free software: you can redistribute it and/or modify it under the terms of the
-GNU General Public License as published by the Free Software Foundation, either version 3 of
-the License, or (at your option) any later version.
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
-without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See
-the GNU General Public License for more details.
-"""),
+    ("GPL-2.0", _gnu_header("General", "2")),
+    ("GPL-3.0", _gnu_header("General", "3")),
+    ("LGPL-2.1", _gnu_header("Lesser General", "2.1", "library")),
+    ("LGPL-3.0", _gnu_header("Lesser General", "3")),
+    ("AGPL-3.0", _gnu_header("Affero General", "3")),
     ("MPL-2.0", """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
 of the MPL was not distributed with this file, You can obtain one at
@@ -106,4 +126,4 @@ https://mozilla.org/MPL/2.0/.
 """),
 ]
 
-TEMPLATES = NOTICES + FULL_TEXTS
+TEMPLATES = NOTICES + HEADERS + FULL_TEXTS
