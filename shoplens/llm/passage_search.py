@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.llm.arrow import append_columns, without
+from shoplens.llm.files import stored
 
 WINDOW_WORDS = 13
 #: Bytes of benchmark text searched for in one pass over the documents.
@@ -141,11 +142,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
     ``hits`` are the runs of words that lie inside an occurrence of a search string, as
     (first_word, n_words); ``items`` the ids of the items found, as sorted strings.
     Null and empty texts have no words and no hits, and as items they find nothing; a
-    repeated item counts once.  The benchmark goes to the workers in parts of about
-    ``pass_bytes`` of text, one pass over the documents for each part.
+    repeated item counts once.  An item without an id hits words like any other, but isn't
+    named in ``items``.  The benchmark goes to the workers in parts of about ``pass_bytes``
+    of text, one pass over the documents for each part; each pass is stored before the next,
+    so only one part is in memory at a time.
     """
     items = benchmark.select(F.col(id_col).cast("string").alias("id"),
-                             F.col(item_text_col).alias("text")).dropna()
+                             F.col(item_text_col).alias("text")).dropna(subset="text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // pass_bytes + 1
     found = without(docs, [*HITS.names, "_hits", "_items"])
@@ -153,7 +156,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
         own = [tuple(r) for r in
                items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()]
         if part:
-            found = found.withColumnsRenamed({"hits": "_hits", "items": "_items"})
+            found = stored(found.drop("_hits", "_items"), "passages") \
+                .withColumnsRenamed({"hits": "_hits", "items": "_items"})
         found = append_columns(found, HITS, _searcher(own, width, text_col, part > 0))
     return found.drop("_hits", "_items")
 
@@ -171,7 +175,7 @@ def _searcher(items, width, text_col, merge):
                     for h in hits:
                         found[k][1][h["first_word"]:h["first_word"] + h["n_words"]] = True
             return [[n for n, _, _ in found], [runs(h) for _, h, _ in found],
-                    [sorted(names) for _, _, names in found]]
+                    [sorted(names - {None}) for _, _, names in found]]
 
         return compute
 
