@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (attention_lm, fertility, licences, packing, passage_search, severity,
-                          similar_texts, token_files, url_rules, warc)
+from shoplens.llm import (attention_lm, fertility, licences, line_runs, merkle, packing, passage_search,
+                          severity, similar_texts, token_files, url_rules, warc, whitening)
 from shoplens.llm.files import stored
 from shoplens.llm.tokens import vocabulary_path
 
@@ -117,3 +117,46 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     measured = fertility.measure(docs, vocabulary_path(PIECE_VOCABULARY)).drop("text")
     return fertility.judge(stored(measured, "fertility")).drop("lang")
+
+
+CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash tree over all documents by source, and each one's proof.
+
+    To show what a check finds, a fifth of the documents (by checksum of their id) are
+    checked with their text in small letters.
+    """
+    docs = table(spark, data_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = merkle.row_hash(*fields, F.col("text"))
+    altered = merkle.row_hash(*fields, F.translate("text", CAPITALS, SMALL))
+    is_altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    rows = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(is_altered, altered).alias("altered"))
+    path = F.col("path")
+    return merkle.prove(rows, "leaf", "source", ["doc_id"]).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.path_text(path), 256).alias("proof_sha256"),
+        merkle.fold(F.coalesce("altered", "leaf"), path).alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document, how many go because others repeat them, and what is left."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_runs.drop_repeated_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four components of most variance, whitened."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors, "embedding")
+    if model is None:                       # no usable vector: an empty result
+        model = whitening.Whitening(1, 0, [], whitening.np.zeros((0, 0)), whitening.np.zeros(0), 0.0, 0.0)
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    return (whitening.whiten(vectors, "embedding", model)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, F.col("at")).cast("double").alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
