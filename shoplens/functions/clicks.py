@@ -51,7 +51,8 @@ LAST_MS = 253_402_300_799_999
 
 def is_one_object(text: Column) -> Column:
     """True when ``text`` starts as an object and nothing but space follows its end."""
-    return text.rlike(r"^\s*\{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    # A second element after the text shows that the array does not end within it.
+    return text.rlike(r"^\s*\{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
 
 
 def looks_like_object(text: Column, parsed: Column) -> Column:

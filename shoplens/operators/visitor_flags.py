@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.clicks import LAST_MS
 from shoplens.functions.periods import hour_id, day_id, month_id
 from shoplens.operators.keyed_table import upsert
 from shoplens.operators.ordered import with_previous, drop_copies, split_bucket
@@ -36,14 +37,16 @@ def stored_visits(history: DataFrame) -> DataFrame:
     """Usable rows of a stored history table: ``user_id, channel_id, event_ms``.
 
     Only digit ``last_visited`` values count; blank, null or other text means no
-    stored visit.  If several rows name the same pair, the latest visit wins.
+    stored visit.  Digits beyond the year 9999 count as its last millisecond.  If several
+    rows name the same pair, the latest visit wins.
     """
-    ms = F.col("last_visited")
+    digits = F.col("last_visited")
+    ms = F.least(F.coalesce(digits.try_cast("bigint"), F.lit(LAST_MS)), F.lit(LAST_MS))
     return (history
             .where(F.col("user_id").isNotNull() & F.col("channel_id").isNotNull()
-                   & ms.rlike(r"^[0-9]+$") & ms.try_cast("bigint").isNotNull())
+                   & digits.rlike(r"^[0-9]+$"))
             .groupBy(*PAIR)
-            .agg(F.max(ms.try_cast("bigint")).alias("event_ms")))
+            .agg(F.max(ms).alias("event_ms")))
 
 
 def visitor_flags(clicks: DataFrame, order: str = "event", stored: DataFrame | None = None,

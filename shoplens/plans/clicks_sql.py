@@ -253,3 +253,8 @@ SELECT window_start, channel_id, sum(count)::BIGINT AS visited
 FROM marked WHERE watermark_ms IS NULL OR window_start + 2999 > watermark_ms
 GROUP BY ALL
 """
+
+# The same for windows that the largest timestamp of all clicks has passed.
+HOTNESS_OF_CLOSED_WINDOWS = HOTNESS_PER_WINDOW + """
+HAVING window_start + 2999 <= (SELECT max(event_ms) FROM clicks)
+"""

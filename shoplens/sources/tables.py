@@ -59,7 +59,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return _read_back(df, path)
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The Hadoop path of ``path`` and the file system it lies on."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -70,7 +70,7 @@ def complete_writes(spark: SparkSession, folder: str, each_below: bool = False)
 
     With ``each_below``, those of all folders directly in ``folder``.
     """
-    pattern, fs = _file_system(spark, os.path.join(folder, "*" if each_below else "", "_complete-*"))
+    pattern, fs = file_system(spark, os.path.join(folder, "*" if each_below else "", "_complete-*"))
     first = {}
     for status in fs.globStatus(pattern) or []:
         marker = status.getPath()
@@ -91,7 +91,7 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if not complete_writes(spark, path):
         attempt = f"attempt-{uuid.uuid4().hex}"
         write_parquet(df, os.path.join(path, attempt), partition_by)
-        marker, fs = _file_system(spark, os.path.join(path, f"_complete-{attempt}"))
+        marker, fs = file_system(spark, os.path.join(path, f"_complete-{attempt}"))
         fs.create(marker).close()
     return _read_back(df, complete_writes(spark, path)[0])
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from shoplens.session import job_dir
 from shoplens.sources.tables import CLICK_POSTS
-from shoplens.sources.topics import POST_SCHEMA, Topic, read_topic_stream
-from shoplens.streaming.clicks import _run, _start, input_topic
+from shoplens.sources.topics import POST_SCHEMA, Topic, publish, read_topic_stream
+from shoplens.streaming.clicks import input_topic
+from shoplens.streaming.pace import TO_THE_END, Pace, finish, start
 
 
 def envelopes(posts: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def as_topic_records(collected: DataFrame) -> DataFrame:
 
 
 def click_collect(spark: SparkSession, data_dir: str, source: Topic | None = None,
-                  topic: Topic | None = None, root: str | None = None) -> DataFrame:
+                  topic: Topic | None = None, root: str | None = None,
+                  pace: Pace = TO_THE_END) -> DataFrame:
     """Read posted click bodies as they arrive and publish their envelopes.
 
     Without a Kafka topic the envelopes go to a Parquet folder, which the click jobs
@@ -49,18 +51,14 @@ def click_collect(spark: SparkSession, data_dir: str, source: Topic | None = Non
     source = source or input_topic(data_dir, CLICK_POSTS)
     root = root or job_dir(spark, "click_collect")
     topic = topic or Topic(os.path.join(root, "click_topic"))
-    out = envelopes(read_topic_stream(spark, source, POST_SCHEMA))
+    out = envelopes(read_topic_stream(spark, source, POST_SCHEMA, pace.at_most))
     checkpoint = os.path.join(root, "checkpoints", "collect")
     if topic.is_kafka:
-        stream = out.select(F.col("envelope").alias("value")).writeStream \
-            .format("kafka").option("topic", topic.path) \
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-        for k, v in topic.options.items():
-            stream = stream.option(k, v)
-        _run(stream.start())
+        finish(pace, start(out.select(F.col("envelope").alias("value")), checkpoint, pace,
+                           each_batch=lambda batch, _: publish(batch, topic)))
         return out
     records = as_topic_records(out)
-    _run(_start(records, checkpoint, topic.path))
+    finish(pace, start(records, checkpoint, pace, folder=topic.path))
     return spark.read.schema(records.schema).parquet(topic.path).select(
         F.col("offset").alias("request_id"), F.col("value").alias("envelope"),
         F.unix_millis("broker_ts").alias("received_ms"))

@@ -24,7 +24,6 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.functions.periods import DAY_MS, HOUR_MS
@@ -43,7 +42,6 @@ STATE_SCHEMA = T.StructType([
     T.StructField("seen_offsets", T.ArrayType(T.LongType())),
 ])
 FLAG_NAMES = ("is_new", "is_hour_new", "is_day_new", "is_month_new")
-STORED_COLUMN = "stored_ms"
 
 
 def _months(ms: np.ndarray) -> np.ndarray:
@@ -94,13 +92,10 @@ def advance_user(pdf: pd.DataFrame, state: UserState, columns: list[str] | None
     prev, has_prev = np.zeros(n, np.int64), np.ones(n, bool)
     prev[1:] = ms[:-1]
     starts = np.flatnonzero(np.r_[True, ch[1:] != ch[:-1]]).tolist() if n else []
-    stored = data.get(STORED_COLUMN)
     for s, e in zip(starts, [*starts[1:], n]):
         visit = state.visits.get(ch[s])
         if visit is not None:
             prev[s] = visit[3]
-        elif stored is not None and not pd.isna(stored[s]):
-            prev[s] = int(stored[s])
         else:
             has_prev[s] = False
         last = tuple(int(data[c][e - 1]) for c in ("arrival_us", "partition", "offset", "event_ms"))
@@ -128,11 +123,9 @@ def with_stream_flags(clicks: DataFrame) -> DataFrame:
     """Add visitor flags (arrival order) to a stream of valid clicks.
 
     ``clicks`` needs ``user_id, channel_id, arrival_us, partition, offset,
-    event_ms``; an optional ``stored_ms`` column gives the stored last visit used
-    when a pair has no state yet.  Other columns are passed through.
+    event_ms``.  Other columns are passed through.
     """
-    kept = [f for f in clicks.schema.fields if f.name != STORED_COLUMN]
-    out_schema = T.StructType(kept + [T.StructField(n, T.IntegerType()) for n in FLAG_NAMES])
+    out_schema = T.StructType(clicks.schema.fields + [T.StructField(n, T.IntegerType()) for n in FLAG_NAMES])
     columns = out_schema.fieldNames()
 
     def advance(key, pdfs, state):
@@ -140,58 +133,3 @@ def with_stream_flags(clicks: DataFrame) -> DataFrame:
 
     return clicks.groupBy("user_id").applyInPandasWithState(
         advance, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-# Arrival key of a stored visit: before every click.
-BEFORE_ALL = -(2 ** 63)
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class VisitorFlagsProcessor(StatefulProcessor):
-    """Per-user visitor state for ``transformWithStateInPandas``, seeded once from a
-    stored history (the initial state) instead of joining it to every micro-batch."""
-
-    def __init__(self, columns: list[str]):
-        self.columns = columns
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.visits = handle.getValueState("visits", STATE_SCHEMA)
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        # Runs on the query's first start, before any input rows, once for each part of
-        # a user's history that reaches the worker.
-        user = UserState(self.visits.get())
-        for channel, ms in zip(initialState["channel_id"], initialState["event_ms"]):
-            user.visits.setdefault(channel, (BEFORE_ALL, 0, 0, int(ms)))
-        self.visits.update(user.row())
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frames = list(rows)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        user = UserState(self.visits.get())
-        out = advance_user(pdf, user, self.columns)
-        self.visits.update(user.row())
-        if len(out):
-            yield out
-
-    def close(self) -> None:
-        pass
-
-
-def with_stream_flags_from(clicks: DataFrame, stored: DataFrame) -> DataFrame:
-    """Like :func:`with_stream_flags`, with the state seeded from ``stored``
-    (``user_id, channel_id, event_ms``: one stored visit per pair) when the query
-    first starts.  The stored table is read once, not per micro-batch.
-
-    Needs the RocksDB state store, which this sets for the session if another
-    provider is configured.
-    """
-    spark = clicks.sparkSession
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, "") != ROCKSDB:
-        spark.conf.set(key, ROCKSDB)
-    out_schema = T.StructType(list(clicks.schema.fields)
-                              + [T.StructField(n, T.IntegerType()) for n in FLAG_NAMES])
-    return clicks.groupBy("user_id").transformWithStateInPandas(
-        VisitorFlagsProcessor(out_schema.fieldNames()), out_schema, "Append", "None",
-        initialState=stored.groupBy("user_id"))

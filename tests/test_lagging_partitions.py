@@ -13,6 +13,7 @@ from shoplens.functions.clicks import decode_clicks
 from shoplens.plans import cdc, clicks, runs
 from shoplens.sources.topics import Topic
 from shoplens.streaming import clicks as click_streams
+from shoplens.streaming.pace import Pace
 from tests.compare import spark_rows
 
 
@@ -24,7 +25,8 @@ def test_every_record_of_a_lagging_partition_counts_once(spark, data_root, scrat
 
     def run():
         return click_streams.stream_visitor_flags(
-            spark, data, topic=Topic(topic, options={"recursiveFileLookup": "true"}), root=root, max_files=1)
+            spark, data, topic=Topic(topic, options={"recursiveFileLookup": "true"}), root=root,
+            pace=Pace(at_most=1))
 
     for p in [*partitions, partitions[0]]:         # the last one is delivered again
         messages.where(F.col("partition") == p).coalesce(1).write.parquet(f"{topic}/{time.time_ns()}")
