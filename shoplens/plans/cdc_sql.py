@@ -99,6 +99,15 @@ _WITH_STORED = _MUTATIONS + """
 
 REPLICA_FROM_STORED_AND_CHANGES = _fold(_WITH_STORED)
 
+# Changes up to offset 50000 of the file midway between the log's first and last.
+REPLICA_AT_MIDDLE_OF_LOG = _fold(_WITH_STORED.replace(", log AS (", ", every AS (") + """
+, middle AS (SELECT (min(log_file_number) + max(log_file_number)) // 2 AS file FROM valid
+), log AS (
+  SELECT every.* FROM every, middle
+  WHERE log_file_number < file OR (log_file_number = file AND log_file_offset <= 50000)
+)
+""")
+
 ORDER_REPLICA_PAY_METHOD_REPORT = _WITH_STORED + r"""
 , dels AS (
   SELECT table_name, row_key, log_file_number AS del_file, log_file_offset AS del_offset
@@ -123,7 +132,7 @@ ORDER_REPLICA_PAY_METHOD_REPORT = _WITH_STORED + r"""
   FROM replica GROUP BY row_key
 ), typed AS (
   SELECT pay_method,
-         TRY_CAST(TRY_CAST(pay_text AS DOUBLE) AS DECIMAL(18,2)) AS pay_amount,
+         TRY_CAST(TRY_CAST(pay_text AS DOUBLE) AS DECIMAL(28,2)) AS pay_amount,
          TRY_STRPTIME(substr(time_text, 1, 19), '%Y-%m-%d %H:%M:%S') AS pay_time,
          length(substr(time_text, 1, 19)) AS time_len
   FROM orders
@@ -141,6 +150,21 @@ FROM (
 ) GROUP BY ALL
 """
 
+# Report rows that the change log alters: the report with all changes against the one without.
+_REPORT_BEFORE = ORDER_REPLICA_PAY_METHOD_REPORT.replace(
+    "FROM log WHERE op <> 'DELETE'", "FROM log WHERE op = 'STORED'") \
+    .replace("FROM log WHERE op = 'DELETE'", "FROM log WHERE false")
+PAY_METHOD_REPORT_CHANGES = f"""
+SELECT coalesce(n.pay_method, o.pay_method) AS pay_method,
+       coalesce(n.grain, o.grain) AS grain, coalesce(n.period, o.period) AS period,
+       coalesce(o.order_count, 0) AS old_order_count,
+       coalesce(o.total_money, 0) AS old_total_money, coalesce(n.order_count, 0) AS order_count,
+       coalesce(n.total_money, 0) AS total_money
+FROM ({_REPORT_BEFORE}) o FULL JOIN ({ORDER_REPLICA_PAY_METHOD_REPORT}) n
+  ON o.pay_method IS NOT DISTINCT FROM n.pay_method AND o.grain = n.grain AND o.period = n.period
+WHERE o.order_count IS DISTINCT FROM n.order_count OR o.total_money IS DISTINCT FROM n.total_money
+"""
+
 REPLICA_SCAN_ORDERS = """
 SELECT row_key, to_json(coalesce(
          map_from_entries(list({'k': col_name, 'v': col_value}) FILTER (WHERE col_value IS NOT NULL)),
@@ -173,3 +197,33 @@ SELECT log_file_name, log_file_offset, row_index::INTEGER AS row_index,
                     'columnValue': c.value, 'isValid': c.updated})}) AS value
 FROM picked
 """
+
+# The binlog applied in log order, changes of one entry in the order of its rows.
+REPLICA_FROM_BINLOG = """
+WITH changes AS (
+  SELECT 'mysql.' || db_name || '.' || table_name AS table_name, event_type AS op,
+         TRY_CAST(regexp_extract(log_file_name, '([0-9]+)$', 1) AS BIGINT) AS log_file,
+         log_file_offset, unnest(range(len(rows))) AS i, rows
+  FROM binlog_entries
+  WHERE entry_type = 'ROWDATA' AND event_type IN ('INSERT', 'UPDATE', 'DELETE')
+), images AS (
+  SELECT table_name, op, (log_file, log_file_offset, i) AS place,
+         CASE WHEN op = 'DELETE' THEN rows[i + 1].before ELSE rows[i + 1].after END AS image
+  FROM changes WHERE log_file IS NOT NULL
+), valid AS (
+  SELECT *, image[1].value AS row_key FROM images WHERE image[1].value IS NOT NULL
+), writes AS (
+  SELECT table_name, row_key, op, place, unnest(image) AS cell FROM valid WHERE op <> 'DELETE'
+), cells AS (
+  SELECT table_name, row_key, cell.name AS col_name, max(place) AS place,
+         arg_max(cell.value, place) AS col_value
+  FROM writes
+  WHERE cell.name IS NOT NULL AND cell.value IS NOT NULL AND (op = 'INSERT' OR coalesce(cell.updated, false))
+  GROUP BY ALL
+), deletes AS (
+  SELECT table_name, row_key, max(place) AS deleted FROM valid WHERE op = 'DELETE' GROUP BY ALL
+)
+SELECT table_name, row_key, col_name, col_value
+FROM cells LEFT JOIN deletes USING (table_name, row_key)
+WHERE deleted IS NULL OR place > deleted
+"""

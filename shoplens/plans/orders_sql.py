@@ -11,7 +11,7 @@ WITH parsed AS (
   SELECT row_key, c,
          c ->> 'payMethod' AS pay_method,
          TRY_CAST(c ->> 'payAmount' AS DOUBLE) AS amount_double,
-         TRY_CAST(TRY_CAST(c ->> 'payAmount' AS DOUBLE) AS DECIMAL(18,2)) AS pay_amount,
+         TRY_CAST(TRY_CAST(c ->> 'payAmount' AS DOUBLE) AS DECIMAL(28,2)) AS pay_amount,
          TRY_STRPTIME(substr(c ->> 'payTime', 1, 19), '%Y-%m-%d %H:%M:%S') AS pay_time
   FROM parsed
 ), decoded AS (
@@ -43,7 +43,8 @@ ORDER_WIDE = DECODED_ORDERS + f"""
 SELECT row_key, c ->> 'orderId' AS order_id, c ->> 'userId' AS user_id,
        c ->> 'merchantId' AS merchant_id, c ->> 'commodityId' AS commodity_id,
        c ->> 'activityNum' AS activity_num, pay_method,
-       {_MONEY.format('orderAmount')} AS order_amount, pay_amount,
+       {_MONEY.format('orderAmount')} AS order_amount,
+       TRY_CAST(pay_amount AS DECIMAL(18,2)) AS pay_amount,
        {_MONEY.format('benefitAmount')} AS benefit_amount,
        {_MONEY.format('voucherAmount')} AS voucher_amount,
        pay_time,

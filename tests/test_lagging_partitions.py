@@ -73,4 +73,4 @@ def test_single_batches_and_partitions(spark, data_root, scratch):
         if name == "change_messages":
             df = df.where("partition = 0")
         df.write.parquet(f"{scratch}/{name}.parquet")
-    assert spark_rows(cdc.replica_apply_batches(spark, scratch)) == spark_rows(cdc.replica_as_of(spark, scratch))
+    assert spark_rows(cdc.replica_apply_batches(spark, scratch)) == spark_rows(cdc.current_replica(spark, scratch))
