@@ -1,9 +1,8 @@
 """Keyed tables: upsert, delete and lookup-with-default as joins.
 
 A keyed result table (visitor history, channel totals, replica rows) is updated
-with set operations on its keys instead of one read and one write per row: an
-anti join drops the keys being replaced or deleted, a union adds the new rows.
-Only the keys and the new rows move through the shuffle.
+with set operations on its keys instead of one read and one write per row: an upsert
+is a union and one aggregation per key, a delete an anti join.
 """
 
 from __future__ import annotations
@@ -12,23 +11,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def upsert(current: DataFrame, updates: DataFrame, keys: list[str],
-           merge_cells: bool = False) -> DataFrame:
-    """Replace or add rows of ``current`` by key.
+def upsert(current: DataFrame, updates: DataFrame, keys: list[str], merge_cells: bool = False,
+           order: str | None = None) -> DataFrame:
+    """Replace or add rows of ``current`` by key; one row per key remains.
 
-    With ``merge_cells`` a replaced row keeps its columns that the update leaves
-    null (setting some cells of a row leaves the others alone).
+    If several updates have a key, the one with the greatest ``order`` counts, a column of
+    ``updates`` (without it, or between ties, the greatest values).  With ``merge_cells`` a
+    row keeps the columns that its updates leave null.
     """
-    if not merge_cells:
-        kept = current.join(updates.select(*keys), keys, "left_anti")
-        return kept.unionByName(updates.select(*current.columns))
     values = [c for c in current.columns if c not in keys]
-    old = current.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in values])
-    joined = updates.select(*keys, *values).join(old, keys, "left")
-    merged = joined.select(*keys, *[F.coalesce(F.col(c), F.col(f"_old_{c}")).alias(c)
-                                    for c in values])
-    untouched = current.join(updates.select(*keys), keys, "left_anti")
-    return untouched.unionByName(merged.select(*current.columns))
+    rank = F.col(order) if order else F.lit(0)
+    new = updates.select(*current.columns, rank.alias("_order"), F.lit(1).alias("_new"))
+    both = new.unionByName(current.withColumns({"_order": F.lit(None).cast(new.schema["_order"].dataType),
+                                                "_new": F.lit(0)}))
+    if merge_cells:
+        return both.groupBy(*keys).agg(*[
+            F.max_by(c, F.when(F.col(c).isNotNull(), F.struct("_new", "_order", c))).alias(c)
+            for c in values]).select(*current.columns)
+    last = F.max(F.struct("_new", "_order", *values))
+    return both.groupBy(*keys).agg(last.alias("_last")).select(
+        *[F.col(c) if c in keys else F.col(f"_last.{c}").alias(c) for c in current.columns])
 
 
 def delete(current: DataFrame, removed: DataFrame, keys: list[str]) -> DataFrame:

@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions.clicks import LAST_MS
 from shoplens.functions.periods import hour_id, day_id, month_id
-from shoplens.operators.keyed_table import upsert
 from shoplens.operators.ordered import with_previous, drop_copies, split_bucket
 
 PAIR = ["user_id", "channel_id"]
@@ -25,6 +25,12 @@ ARRIVAL_ORDER = ["arrival_us", "partition", "offset"]
 EVENT_ORDER = ["event_ms", "arrival_us", "partition", "offset"]
 FLAGS = ["is_new", "is_hour_new", "is_day_new", "is_month_new"]
 
+# A stored visit: the history's columns and when the click arrived.
+VISIT_SCHEMA = T.StructType(
+    [T.StructField(n, T.StringType()) for n in ("row_key", "user_id", "channel_id", "last_visited")]
+    + [T.StructField("arrival_us", T.LongType()), T.StructField("partition", T.IntegerType()),
+       T.StructField("offset", T.LongType())])
+
 # Width of the time pieces a (user, channel) history is cut into; see
 # ``operators.ordered``.  Smaller pieces spread a hot pair over more tasks; a pair
 # with a few clicks per piece adds about one summary row per click whatever the
@@ -113,15 +119,21 @@ def first_visits(clicks: DataFrame) -> DataFrame:
             .agg(F.min_by("event_ms", arrival).alias("event_ms")))
 
 
-def merge_history(stored: DataFrame, visits: DataFrame) -> DataFrame:
-    """Upsert last visits into a stored history table keyed by ``row_key``.
+def visits_of(clicks: DataFrame) -> DataFrame:
+    """Clicks as rows of a visit table."""
+    return clicks.select(F.concat_ws(":", "user_id", "channel_id").alias("row_key"), "user_id", "channel_id",
+                         F.col("event_ms").cast("string").alias("last_visited"), *ARRIVAL_ORDER)
 
-    Pairs seen in ``visits`` replace or add ``user:channel`` rows; all other stored
-    rows are kept as they are.  An anti join plus a union, so only the keys move.
-    """
-    updates = visits.select(
-        F.concat_ws(":", "user_id", "channel_id").alias("row_key"),
-        "user_id", "channel_id",
-        F.col("last_visited_ms").cast("string").alias("last_visited"))
-    current = stored.select("row_key", "user_id", "channel_id", "last_visited")
-    return upsert(current, updates, ["row_key"])
+
+def last_to_arrive(visits: DataFrame, group: list[str]) -> DataFrame:
+    """Per group the visit that arrived last; stored visits without an arrival come first."""
+    rest = [c for c in VISIT_SCHEMA.names if c not in group]
+    whole = F.struct(*[F.col(c) for c in ARRIVAL_ORDER], *[F.col(c) for c in rest if c not in ARRIVAL_ORDER])
+    return visits.groupBy(*group).agg(F.max(whole).alias("_last")).select(
+        *group, *[F.col(f"_last.{c}").alias(c) for c in rest])
+
+
+def stored_as_visits(history: DataFrame) -> DataFrame:
+    """Rows of a stored history as a visit table, before anything that arrives."""
+    return history.select("row_key", "user_id", "channel_id", "last_visited",
+                          *[F.lit(None).cast(VISIT_SCHEMA[c].dataType).alias(c) for c in ARRIVAL_ORDER])

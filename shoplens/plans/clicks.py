@@ -15,7 +15,7 @@ from shoplens.functions.clicks import address, click_rejects as decode_rejects,
 from shoplens.operators import channel_metrics as cm
 from shoplens.operators.windows import mark_late
 from shoplens.operators.visitor_flags import FLAGS, visitor_flags as flag_clicks, \
-    stored_visits, last_visits, merge_history
+    stored_visits, last_to_arrive, last_visits, stored_as_visits, visits_of
 from shoplens.session import job_dir
 from shoplens.sources.tables import CLICK_TOPIC, VISIT_HISTORY, read_table, write_parquet, \
     write_quarantine
@@ -61,9 +61,13 @@ def visitor_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the stored history with the clicks' last visits; store the new table."""
-    stored = read_table(spark, data_dir, VISIT_HISTORY)
-    merged = merge_history(stored, last_visits(clicks_of(spark, data_dir)))
+    """Upsert the stored history with the clicks' last visits; store the new table.
+
+    One row per row key: its last click to arrive, or the stored row where none did.
+    """
+    visits = visits_of(clicks_of(spark, data_dir)) \
+        .unionByName(stored_as_visits(read_table(spark, data_dir, VISIT_HISTORY)))
+    merged = last_to_arrive(visits, ["row_key"]).select("row_key", "user_id", "channel_id", "last_visited")
     return write_parquet(merged, job_dir(spark, "visit_history"))
 
 

@@ -258,3 +258,15 @@ GROUP BY ALL
 HOTNESS_OF_CLOSED_WINDOWS = HOTNESS_PER_WINDOW + """
 HAVING window_start + 2999 <= (SELECT max(event_ms) FROM clicks)
 """
+
+# The channel report of posted click bodies; each counts once, at its receive time.
+CHANNEL_REPORT_OF_POSTS = """
+WITH bodies AS (
+  SELECT epoch_ms(received_at) AS event_ms,
+         CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS m
+  FROM click_posts
+), clicks AS (
+  SELECT event_ms, 1 AS count, m ->> 'userID' AS user_id, m ->> 'channelID' AS channel_id
+  FROM bodies WHERE m ->> 'userID' IS NOT NULL AND m ->> 'channelID' IS NOT NULL
+)
+""" + CHANNEL_REPORT_DISTINCT.removeprefix(VALID_CLICKS)

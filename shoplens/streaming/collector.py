@@ -12,9 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.clicks import click_rejects, valid_clicks
+from shoplens.operators.channel_metrics import METRIC_KEYS, period_metrics
+from shoplens.operators.visitor_flags import visitor_flags
 from shoplens.session import job_dir
-from shoplens.sources.tables import CLICK_POSTS
-from shoplens.sources.topics import POST_SCHEMA, Topic, publish, read_topic_stream
+from shoplens.sources.tables import CLICK_POSTS, write_parquet, write_quarantine
+from shoplens.sources.topics import CLICK_TOPIC_SCHEMA, POST_SCHEMA, Topic, publish, read_topic, \
+    read_topic_stream
 from shoplens.streaming.clicks import input_topic
 from shoplens.streaming.pace import TO_THE_END, Pace, finish, start
 
@@ -62,3 +66,19 @@ def click_collect(spark: SparkSession, data_dir: str, source: Topic | None = Non
     return spark.read.schema(records.schema).parquet(topic.path).select(
         F.col("offset").alias("request_id"), F.col("value").alias("envelope"),
         F.unix_millis("broker_ts").alias("received_ms"))
+
+
+def posts_to_channel_report(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
+    """The whole click path: posted bodies to the click topic, and from there to the report.
+
+    Page views and unique, new and returning visitors per channel and hour, day and month of
+    the receive time.  Every body is published; invalid clicks are quarantined when read.
+    """
+    root = job_dir(spark, "posts_to_channel_report")
+    topic = topic or Topic(os.path.join(root, "click_topic"))
+    click_collect(spark, data_dir, topic=topic, root=root)
+    messages = read_topic(spark, topic, CLICK_TOPIC_SCHEMA)
+    write_quarantine(click_rejects(messages), os.path.join(root, "rejects"))
+    report = period_metrics(visitor_flags(valid_clicks(messages), order="event"))
+    return write_parquet(report.select(*METRIC_KEYS, "pv", "uv", "new_count", "old_count"),
+                         os.path.join(root, "report"))

@@ -14,6 +14,7 @@ from shoplens.plans import clicks_sql
 from shoplens.sources.keyed_store import KeyedStore
 from shoplens.sources.topics import Topic
 from shoplens.streaming import clicks as click_streams
+from shoplens.streaming.collector import posts_to_channel_report
 from shoplens.streaming.pace import Pace
 from tests.builders import click_table, envelope, ms
 from tests.compare import assert_same, duck, spark_rows
@@ -111,6 +112,7 @@ def test_streams_match_sql(spark, sf001):
     assert assert_same(click_streams.channel_hotness_stream(spark, sf001), con,
                        clicks_sql.HOTNESS_OF_CLOSED_WINDOWS) > 0
     assert assert_same(click_streams.visit_history_stream(spark, sf001), con, clicks_sql.VISIT_HISTORY_MERGED) > 0
+    assert assert_same(posts_to_channel_report(spark, sf001), con, clicks_sql.CHANNEL_REPORT_OF_POSTS) > 0
 
 
 def test_a_further_metric_needs_no_change_to_the_stream(spark, scratch):
