@@ -87,7 +87,7 @@ def window_entropy(tokens: np.ndarray) -> float:
 class FertilityMeter:
     """Measures texts with a SentencePiece vocabulary; remembers words already split."""
 
-    def __init__(self, vocabulary: str, max_words: int = 1_000_000):
+    def __init__(self, vocabulary: str, max_words: int = 250_000):
         self.model = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
         self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.vocab_size())])
         self.ids: dict[bytes, bytes] = {}

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm import line_runs, merkle, whitening
+from shoplens.llm import line_runs, merkle, similar_texts, whitening
 
 DOCS = "doc_id long, source string, text string"
 
@@ -144,3 +144,36 @@ def test_whitening_of_few_and_equal_directions(spark):
     large = whitening.fit_whitening(spark.createDataFrame([(1, [1e300, 0.0]), (2, [0.0, 1.0])], schema), "embedding")
     far = whitening.whiten(spark.createDataFrame([(1, [1e300, 0.0])], schema), "embedding", large).first()
     assert far.deviation is None
+
+
+def test_texts_from_one_template_make_little_work(spark, monkeypatch):
+    stored, rows = similar_texts.stored, []
+
+    def counted(df, job):
+        result = stored(df, job)
+        rows.append(result.count())
+        return result
+
+    monkeypatch.setattr(similar_texts, "stored", counted)
+    template = " ".join(f"t{i}" for i in range(130))
+
+    def work(n):
+        rows.clear()
+        texts = [(i, template + " " + " ".join(f"own{i}x{j}" for j in range(50))) for i in range(n)]
+        linked = similar_texts.link_similar(spark.createDataFrame(texts, "doc_id long, text string"))
+        assert linked.where("component_id <> doc_id").isEmpty()
+        return sum(rows)
+
+    assert work(1600) < 5 * work(400)
+
+
+def test_linked_sets_share_a_rare_shingle():
+    r, counters = np.random.default_rng(2), np.random.default_rng(3).integers(0, 9, similar_texts.COUNTERS, np.uint32)
+    for _ in range(300):
+        n, lost = int(r.integers(1, 60)), int(r.integers(0, 12))
+        one = np.unique(r.integers(0, 2**63, n, dtype=np.uint64))
+        two = np.unique(np.concatenate([one[lost:], r.integers(0, 2**63, int(r.integers(0, 5)), dtype=np.uint64)]))
+        both = len(np.intersect1d(one, two))
+        if both and 100 * both >= 80 * len(np.union1d(one, two)):
+            assert len(np.intersect1d(similar_texts.rarest_shingles(one, counters, 80),
+                                      similar_texts.rarest_shingles(two, counters, 80)))
