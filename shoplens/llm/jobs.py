@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import (attention_lm, fertility, licences, line_runs, merkle, packing, passage_search,
                           severity, similar_texts, token_files, url_rules, warc, whitening)
-from shoplens.llm.files import stored
 from shoplens.llm.tokens import vocabulary_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -115,8 +114,7 @@ def contaminated(n_hit: str, n_words: str):
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, tokenizer fertility and the keep-or-reject verdict of every document."""
     docs = table(spark, data_dir, "documents").select("doc_id", "lang", "text")
-    measured = fertility.measure(docs, vocabulary_path(PIECE_VOCABULARY)).drop("text")
-    return fertility.judge(stored(measured, "fertility")).drop("lang")
+    return fertility.judge(fertility.measure(docs, vocabulary_path(PIECE_VOCABULARY))).drop("text", "lang")
 
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -152,8 +150,6 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding on the four components of most variance, whitened."""
     vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     model = whitening.fit_whitening(vectors, "embedding")
-    if model is None:                       # no usable vector: an empty result
-        model = whitening.Whitening(1, 0, [], whitening.np.zeros((0, 0)), whitening.np.zeros(0), 0.0, 0.0)
     explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
     return (whitening.whiten(vectors, "embedding", model)
             .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))

@@ -157,17 +157,18 @@ def _bidiagonal(product: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
     return found[:count], (inner @ right[:k + 1])[:count]
 
 
-def fit_whitening(df: DataFrame, vector: str, count: int = 4, scale: int = 256) -> Whitening | None:
+def fit_whitening(df: DataFrame, vector: str, count: int = 4, scale: int = 256) -> Whitening:
     """Learn the ``count`` components of most variance from all distinct vectors of ``df``.
 
     Rows whose vector is null, holds a null or non-finite entry, or has another length than
     most rows do not count.  Directions without variance give no component, so there may be
-    fewer than ``count``.  None if no row counts.
+    fewer than ``count``.  If no row counts, ``n`` is 0 and :func:`whiten` returns no rows.
     """
     lengths = df.where(F.size(vector) > 0).groupBy(F.size(vector).alias("size")).count()
     common = lengths.orderBy(F.desc("count"), F.desc("size")).first()
+    nothing = Whitening(scale, 0, [], np.zeros((0, 0)), np.zeros(0), 0.0, 0.0)
     if common is None:
-        return None
+        return nothing
     size = common["size"]
     blocks = distinct_blocks(df, vector, size, scale).persist()
     tasks = blocks.rdd.getNumPartitions()
@@ -178,8 +179,8 @@ def fit_whitening(df: DataFrame, vector: str, count: int = 4, scale: int = 256)
 
     try:
         counted = _sum(blocks, tasks, size, halves)
-        if not np.ndim(counted):
-            return None
+        if not np.ndim(counted):            # no blocks at all
+            return nothing
         n, *rest = map(int, counted)
         sums = [(high << 32) + low for high, low in zip(rest[:size], rest[size:])]
         mean = np.array([s / n for s in sums])
@@ -238,6 +239,8 @@ def whiten(df: DataFrame, vector: str, model: Whitening) -> DataFrame:
 
     def run(batches):
         for batch in batches:
+            if not model.n:
+                return
             rows, grid = on_grid(batch.column(0), len(mean), model.scale)
             others = batch.take(pa.array(rows)).columns[1:]
             white = ((grid - mean) @ unit.T).tolist()

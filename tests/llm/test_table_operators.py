@@ -134,7 +134,9 @@ def test_whitening_equals_eigenvectors(spark):
 
 def test_whitening_of_few_and_equal_directions(spark):
     schema = "vec_id long, embedding array<double>"
-    assert whitening.fit_whitening(spark.createDataFrame([(1, None)], schema), "embedding") is None
+    empty = spark.createDataFrame([(1, None)], schema)
+    nothing = whitening.fit_whitening(empty, "embedding")
+    assert nothing.n == 0 and whitening.whiten(empty, "embedding", nothing).count() == 0
     one = whitening.fit_whitening(spark.createDataFrame([(1, [1.0, 2.0])] * 3, schema), "embedding")
     assert one.n == 1 and len(one.variances) == 0
     # Eight equal variances: every step closes a subspace, and four components still come out.
