@@ -1,13 +1,18 @@
 """Turning raw documents into packed training sequences.
 
 Each stage takes (spark, docs, data_dir) and returns what it keeps; its result is stored
-before the next stage reads it.  All stages but the last keep the columns of ``docs``.
-Run it with ``run(spark, data_dir)``.
+before the next stage reads it.  All stages but the last keep the columns of ``docs``, whatever
+their names.  Run it with ``run(spark, data_dir)``.
+
+Documents with null or empty text are too short and go in the first stage.  Repeated rows
+are judged alike until near copies go.  Documents without an id or language stay.  An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.llm import fertility, packing, passage_search, severity, similar_texts
 from shoplens.llm.files import stored
@@ -15,16 +20,26 @@ from shoplens.llm.jobs import (BYTE_VOCABULARY, PIECE_VOCABULARY, contaminated,
 from shoplens.llm.tokens import vocabulary_path
 
 
+def set_aside(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with columns that no operator reads under names that no result has, and the
+    columns that bring the old names back."""
+    names = {c: c if c in ("doc_id", "text", "lang") else f"column {i}" for i, c in enumerate(docs.columns)}
+    return (docs.select(*[F.col(f"`{old}`").alias(new) for old, new in names.items()]),
+            [F.col(f"`{new}`").alias(old) for old, new in names.items()])
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the base rules and whose tokens look like prose of their language."""
-    measured = stored(fertility.measure(docs, vocabulary_path(PIECE_VOCABULARY)), "fertility")
-    return fertility.judge(measured).where("kept").select(*docs.columns)
+    docs, own = set_aside(docs)
+    measured = fertility.measure(docs, vocabulary_path(PIECE_VOCABULARY))
+    return fertility.judge(measured).where("kept").select(*own)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without toxic language."""
+    docs, own = set_aside(docs)
     graded = severity.grade_toxicity(docs, labelled_model(spark, docs, data_dir))
-    return graded.where("not toxic").select(*docs.columns)
+    return graded.where("not toxic").select(*own)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,9 +50,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which less than a twentieth repeats benchmark passages."""
+    docs, own = set_aside(docs)
     found = passage_search.find_passages(docs, table(spark, data_dir, "benchmark"))
     found = found.withColumn("n_hit", passage_search.hit_words())
-    return found.where(~contaminated("n_hit", "n_words")).select(*docs.columns)
+    return found.where(~contaminated("n_hit", "n_words")).select(*own)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
