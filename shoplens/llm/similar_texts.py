@@ -1,11 +1,9 @@
 """Linking texts whose word shingles overlap: a Jaccard join on signature trees.
 
 1. Texts with equal shingle sets form one class; only one text per class goes on.
-2. Classes are possible partners if they share one of their rarest shingles; the connected
-   groups are *families*.  Shingles are put in one order for all texts, rare ones first.  Of
-   two texts that share at least P in a hundred of all their shingles, each has a common
-   one among its first 100 - P in a hundred, plus one - so no link is lost, while text
-   from a common template brings nobody together.
+2. Classes that agree in a band of min-hashes are possible partners; their connected
+   groups are *families*.  Bands are so many that a linked pair is missed with a
+   probability below ``MISS``.
 3. Each family is searched with a signature tree.  A node holds the union of its members'
    token bitmaps and their range of sizes.  Two trees are walked together, and a pair of
    nodes is dropped when even the greatest overlap that bitmaps and sizes allow is too
@@ -19,6 +17,7 @@ whole family, block by block, so no link is lost and no group meets in one task.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -29,53 +28,24 @@ from pyspark.sql import types as T
 from shoplens.llm.arrow import append_columns, portable, record_batch
 from shoplens.llm.components import components
 from shoplens.llm.files import stored
-from shoplens.llm.shingles import shingle_hashes, words_of
+from shoplens.llm.shingles import MinHash, shingle_hashes, words_of
 
-COUNTERS = 1 << 18      # of texts by shingle; shingles share them by remainder
-COUNTER_CHUNK = 1 << 11
-BLOCK = 400             # members of a family compared in one group
-BLOCK_SHINGLES = 400_000
+MISS = 1e-9
+BAND_ROWS = 6
+BLOCK = 400             # members of a family compared in one group,
+BLOCK_SHINGLES = 400_000        # fewer if their texts are long
 LEAF = 8                # members of a leaf of the tree
 BROADCAST_ROWS = 1_000_000
 
 SIGNATURE = T.StructType([T.StructField("n_shingles", T.LongType()),
                           T.StructField("set_digest", T.BinaryType()),
-                          T.StructField("rarest", T.ArrayType(T.LongType()))])
+                          T.StructField("bands", T.ArrayType(T.LongType()))])
 
 
-def texts_per_shingle(texts: DataFrame, width: int) -> np.ndarray:
-    """How many texts hold the shingles of each counter: a table of fixed size.
-
-    Every task counts its own texts; the counters are then added up in chunks.
-    """
-    chunks = T.StructType([T.StructField("chunk", T.IntegerType()), T.StructField("counts", T.BinaryType())])
-
-    def count(batches):
-        total = np.zeros(COUNTERS, "<u4")
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                held = shingle_hashes(words_of(text), width) & np.uint64(COUNTERS - 1)
-                np.add.at(total, held.astype(np.int64), 1)
-        parts = [total[k:k + COUNTER_CHUNK].tobytes() for k in range(0, COUNTERS, COUNTER_CHUNK)]
-        yield record_batch(chunks, [range(len(parts)), parts])
-
-    def add(group):
-        total = sum(np.frombuffer(c, "<u4").astype(np.int64) for c in group.column("counts").to_pylist())
-        total = np.minimum(total, 2**24 - 1).astype("<u4")
-        return pa.Table.from_batches([record_batch(chunks, [group.column("chunk").to_pylist()[:1],
-                                                            [total.tobytes()]])])
-
-    summed = texts.select("text").mapInArrow(portable(count), chunks).groupBy("chunk") \
-        .applyInArrow(portable(add), chunks).orderBy("chunk").collect()
-    return np.concatenate([np.frombuffer(r["counts"], "<u4") for r in summed] or [np.zeros(COUNTERS, "<u4")])
-
-
-def rarest_shingles(hashes: np.ndarray, counters: np.ndarray, percent: int) -> np.ndarray:
-    """The first shingles of a set, rare ones first, of which a linked set must hold one."""
-    first = len(hashes) - -(-percent * len(hashes) // 100) + 1
-    held = counters[(hashes & np.uint64(len(counters) - 1)).astype(np.int64)].astype(np.uint64)
-    # Equal places keep the order of the hashes, which is the same in every text.
-    return hashes[np.argsort((held << np.uint64(40)) | (hashes >> np.uint64(24)), kind="stable")[:first]]
+def band_count(percent: int) -> int:
+    """Bands needed for pairs of that similarity to be missed less often than ``MISS``."""
+    agree = (percent / 100) ** BAND_ROWS
+    return math.ceil(math.log(MISS) / math.log(1 - agree)) if agree < 1 else 1
 
 
 def digest(hashes: np.ndarray) -> bytes:
@@ -190,30 +160,33 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
     by its least id.  Null and empty texts have no shingles and are linked with nothing.
     Repeated rows are equal texts.  Documents without an id get no component.
     """
+    bands = band_count(percent)
     id_type = docs.schema[id_col].dataType
-    texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
-    counters = texts_per_shingle(texts, width)
 
     def start():
+        minima = MinHash(bands * BAND_ROWS)
+        mixers = np.random.default_rng(11).integers(0, 2**63, (bands, BAND_ROWS), dtype=np.uint64) | 1
+
         def signature(text):
             hashes = shingle_hashes(words_of(text), width)
             if not len(hashes):
                 return 0, None, []
-            return len(hashes), digest(hashes), rarest_shingles(hashes, counters, percent).view(np.int64)
+            rows = minima(hashes).reshape(bands, BAND_ROWS).astype(np.uint64) + np.uint64(1)
+            return len(hashes), digest(hashes), (rows * mixers).sum(1).view(np.int64)
 
         return lambda batch: list(zip(*map(signature, batch.column("text").to_pylist()))) or [[]] * 3
 
+    texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
     signed = stored(append_columns(texts, SIGNATURE, start).drop("text"), "signatures")
     classes = stored(signed.where("key is not null and n_shingles > 0").groupBy("set_digest")
-                     .agg(F.min("key").alias("key"), F.first("rarest").alias("rarest"),
+                     .agg(F.min("key").alias("key"), F.first("bands").alias("bands"),
                           F.first("n_shingles").alias("size")), "classes")
-    signed = signed.drop("rarest")
 
-    # Possible partners: every class with the least class of each rare shingle it shares.
-    rare = classes.select("key", F.explode("rarest").alias("shingle"))
-    shared = stored(rare.groupBy("shingle").agg(F.min("key").alias("least"), F.count("*").alias("n"))
-                    .where("n > 1").select("shingle", "least"), "shared_shingles")
-    families = components(rare.join(shared, "shingle")
+    # Possible partners: every class with the least class of each band it shares.
+    banded = classes.select("key", F.explode("bands").alias("band"))
+    shared = stored(banded.groupBy("band").agg(F.min("key").alias("least"), F.count("*").alias("n"))
+                    .where("n > 1").select("band", "least"), "bands")
+    families = components(banded.join(shared, "band")
                           .select(F.col("key").alias("a"), F.col("least").alias("b")))
     members = stored(families.select(F.col("node").alias("key"), F.col("component").alias("family"))
                      .join(classes.select("key", "set_digest", "size"), "key"), "families")
@@ -222,7 +195,6 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
 
     edge = T.StructType([T.StructField(n, id_type) for n in "ab"])
     group_columns = ["family", "one", "two", "key", "text", "set_digest", "side", "piece"]
-    # A block holds about ``block`` texts, fewer if they are long.
     sizes = members.groupBy("family").agg(F.ceil(F.greatest(
         F.count("*") / block, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     members = members.drop("size")
