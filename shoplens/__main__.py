@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from shoplens.plans import cdc, clicks, orders, runs
+from shoplens.plans import cdc, clicks, orders, report_refresh, runs
 from shoplens.session import build_session
 from shoplens.streaming import clicks as click_streams, collector, replica
 
@@ -27,10 +27,11 @@ JOBS = {f.__name__: f for f in (
     orders.pay_method_totals_accumulate,
     cdc.change_rejects, cdc.change_mutations, cdc.replica_snapshot, cdc.replica_as_of,
     cdc.replica_scan, cdc.replica_apply_batches, cdc.cdc_to_pay_method_report,
-    cdc.binlog_publish,
+    cdc.binlog_publish, cdc.binlog_to_replica, report_refresh.pay_method_report_refresh,
+    click_streams.visit_history_stream, click_streams.channel_hotness_stream,
     click_streams.stream_visitor_flags, click_streams.click_enrich_stream,
     click_streams.channel_metrics_stream, click_streams.stream_window_metrics,
-    replica.replica_sync_stream, collector.click_collect)}
+    replica.replica_sync_stream, collector.click_collect, collector.posts_to_channel_report)}
 
 
 def main(argv: list[str] | None = None) -> int:

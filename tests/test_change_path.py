@@ -6,9 +6,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from shoplens.functions.clicks import decode_clicks, valid_clicks
+from shoplens.operators.visitor_flags import stored_visits, visitor_flags
 from shoplens.plans import cdc, cdc_sql, report_refresh, topic_load
 from shoplens.sources.topics import Topic
-from tests.builders import change, change_table, click_table
+from tests.builders import change, change_table, click_table, envelope, ms
 from tests.compare import assert_same, duck, spark_rows
 
 ENTRIES = ("entry_type string, event_type string, log_file_name string, log_file_offset long, db_name string, "
@@ -98,3 +100,17 @@ def test_topic_lands_once_however_runs_are_cut(spark, scratch):
     want = [(p, *tuple(r)[1:]) for p in (0, 1) for r in values.collect()]
     got = topic_load.archived_records(spark, root)
     assert sorted(tuple(r) for r in got.collect()) == sorted(want) and len(spark_rows(got)) == 14
+
+
+def test_every_stored_visit_of_digits_counts(spark):
+    stored = [("1", "1", "9" * 19), ("2", "1", "9" * 30), ("3", "1", "12"), ("4", "1", "x"), ("5", "1", None)]
+    visits = stored_visits(spark.createDataFrame(stored, "user_id string, channel_id string, last_visited string"))
+    clicks = click_table(spark, [envelope(user, 1, ms("2024-01-01 00:00:00")) for user in range(1, 6)])
+    flags = {r.user_id: (r.is_new, r.is_hour_new) for r in
+             visitor_flags(valid_clicks(clicks), stored=visits).collect()}
+    assert flags == {"1": (0, 0), "2": (0, 0), "3": (0, 1), "4": (1, 1), "5": (1, 1)}
+
+
+def test_text_after_an_object_in_brackets_is_refused(spark):
+    for text in ("{} ] junk", "{}] [{}", "{},{}"):            # made-up broken records
+        assert decode_clicks(spark.createDataFrame([(text,)], "value string")).first().reason == "not_object"

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.changes import valid_changes
 from shoplens.functions.clicks import valid_clicks
-from shoplens.plans import cdc, clicks, orders, runs
+from shoplens.plans import cdc, clicks, orders, report_refresh, runs
 from shoplens.sources.tables import read_table
+from shoplens.streaming import clicks as click_streams
 
 JOBS = [
     clicks.click_rejects, clicks.visitor_flags, clicks.visitor_flags_arrival_order,
@@ -20,6 +21,8 @@ JOBS = [
     orders.pay_method_report, orders.pay_method_totals_accumulate, cdc.change_rejects,
     cdc.change_mutations, cdc.replica_snapshot, cdc.replica_as_of, cdc.replica_scan,
     cdc.cdc_to_pay_method_report, cdc.binlog_publish, runs.channel_totals_accumulate,
+    cdc.current_replica, cdc.binlog_to_replica, report_refresh.pay_method_report_refresh,
+    click_streams.visit_history_stream, click_streams.channel_hotness_stream,
 ]
 
 
