@@ -7,13 +7,18 @@ would then be a single straggler.  :func:`with_previous` instead partitions by
 the order (for example the minute of the ordering time).  Inside a piece ``lag``
 finds the previous row; for the first row of each piece the previous row is the
 last row of the key's preceding piece, found from a small per-piece summary.
+:func:`running` splits running totals in the same way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.metrics import shared
+
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
                   split: str, prev_col: str = "_prev",
@@ -66,6 +71,33 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
             .drop("_carry_in"))
 
 
+def running(df: DataFrame, keys: list[str], order: list[str], split: str,
+            totals: dict[str, tuple[Callable[[str], Column], Callable[[Column, Column], Column], str]]) \
+        -> DataFrame:
+    """Add running totals over each key's rows in ``order``, the row itself included.
+
+    ``totals`` maps a new column to :data:`LATEST` or :data:`SUM` and the column it runs over.
+    ``order`` and ``split`` are as for :func:`with_previous`, and a key is split in the same way: a
+    total within the piece is combined with that of the key's earlier pieces.
+    """
+    pieces = keys + [split]
+    spread = shared(df, "running").repartition(*pieces)
+    here = Window.partitionBy(*pieces).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy(split).rowsBetween(Window.unboundedPreceding, -1)
+    within = spread.withColumns({name: total(col).over(here) for name, (total, _, col) in totals.items()})
+    sums = spread.groupBy(*pieces).agg(*[total(col).alias(name) for name, (total, _, col) in totals.items()])
+    carried = sums.select(*pieces, *[total(name).over(before).alias(f"_before_{name}")
+                                     for name, (total, _, _) in totals.items()])
+    return within.join(carried, pieces, "left").withColumns({
+        name: F.coalesce(both(F.col(name), F.col(f"_before_{name}")), name, f"_before_{name}")
+        for name, (_, both, _) in totals.items()}).drop(*[f"_before_{name}" for name in totals])
+
+
+#: The latest value that isn't null, of a column whose values rise along the order.
+LATEST = (F.max, F.greatest)
+SUM = (F.sum, lambda a, b: a + b)
+
+
 def drop_copies(df: DataFrame, prev_col: str = "_prev",
                 identity: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Drop rows whose previous row (from :func:`with_previous`) is the same record.
