@@ -11,9 +11,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from shoplens.plans import cdc, clicks, orders, report_refresh, runs
+from shoplens.plans import cdc, clicks, orders, report_refresh, runs, shopping
 from shoplens.session import build_session
-from shoplens.streaming import clicks as click_streams, collector, replica
+from shoplens.streaming import audience, clicks as click_streams, collector, replica
 
 JOBS = {f.__name__: f for f in (
     clicks.click_rejects, clicks.visitor_flags, clicks.visitor_flags_arrival_order,
@@ -28,6 +28,8 @@ JOBS = {f.__name__: f for f in (
     cdc.change_rejects, cdc.change_mutations, cdc.replica_snapshot, cdc.replica_as_of,
     cdc.replica_scan, cdc.replica_apply_batches, cdc.cdc_to_pay_method_report,
     cdc.binlog_publish, cdc.binlog_to_replica, report_refresh.pay_method_report_refresh,
+    cdc.replica_history, shopping.visitor_sessions, shopping.related_products, shopping.product_conversion,
+    shopping.channel_sales_attribution, audience.audience_stream,
     click_streams.visit_history_stream, click_streams.channel_hotness_stream,
     click_streams.stream_visitor_flags, click_streams.click_enrich_stream,
     click_streams.channel_metrics_stream, click_streams.stream_window_metrics,

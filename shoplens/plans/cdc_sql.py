@@ -227,3 +227,41 @@ SELECT table_name, row_key, col_name, col_value
 FROM cells LEFT JOIN deletes USING (table_name, row_key)
 WHERE deleted IS NULL OR place > deleted
 """
+
+# Every change of a row is paired with the row's latest delete before it and the first after it.
+REPLICA_HISTORY = """
+WITH changes AS (
+  SELECT DISTINCT 'mysql.' || db_name || '.' || table_name AS table_name, event_type AS op, execute_ms,
+         TRY_CAST(regexp_extract(log_file_name, '([0-9]+)$', 1) AS BIGINT) AS log_file,
+         log_file_offset, unnest(range(len(rows))) AS i, rows
+  FROM binlog_entries
+  WHERE entry_type = 'ROWDATA' AND event_type IN ('INSERT', 'UPDATE', 'DELETE')
+), images AS (
+  SELECT table_name, op, execute_ms, (log_file, log_file_offset, i) AS place,
+         CASE WHEN op = 'DELETE' THEN rows[i + 1].before ELSE rows[i + 1].after END AS image
+  FROM changes WHERE log_file IS NOT NULL
+), valid AS (
+  SELECT *, image[1].value AS row_key,
+         max(CASE WHEN op = 'DELETE' THEN place END) OVER earlier AS begun,
+         arg_min(CASE WHEN op = 'DELETE' THEN execute_ms END, CASE WHEN op = 'DELETE' THEN place END)
+           OVER later AS deleted_ms
+  FROM images WHERE image[1].value IS NOT NULL
+  WINDOW earlier AS (PARTITION BY table_name, image[1].value ORDER BY place),
+         later AS (PARTITION BY table_name, image[1].value ORDER BY place
+                   ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+), cells AS (
+  SELECT *, unnest(image) AS cell FROM valid WHERE op <> 'DELETE'
+), writes AS (
+  SELECT table_name, row_key, cell.name AS col_name, cell.value AS col_value, place, begun, deleted_ms, execute_ms
+  FROM cells
+  WHERE cell.name IS NOT NULL AND cell.value IS NOT NULL AND (op = 'INSERT' OR coalesce(cell.updated, false))
+), starts AS (
+  SELECT * FROM writes
+  WINDOW w AS (PARTITION BY table_name, row_key, col_name ORDER BY place)
+  QUALIFY lag(place) OVER w IS NULL OR lag(begun) OVER w IS DISTINCT FROM begun OR lag(col_value) OVER w <> col_value
+)
+SELECT table_name, row_key, col_name, row_number() OVER w AS version, col_value, execute_ms AS valid_from_ms,
+       CASE WHEN lead(place) OVER w IS NOT NULL AND lead(begun) OVER w IS NOT DISTINCT FROM begun
+            THEN lead(execute_ms) OVER w ELSE deleted_ms END AS valid_to_ms
+FROM starts WINDOW w AS (PARTITION BY table_name, row_key, col_name ORDER BY place)
+"""

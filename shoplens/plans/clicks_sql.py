@@ -270,3 +270,21 @@ WITH bodies AS (
   FROM bodies WHERE m ->> 'userID' IS NOT NULL AND m ->> 'channelID' IS NOT NULL
 )
 """ + CHANNEL_REPORT_DISTINCT.removeprefix(VALID_CLICKS)
+
+AUDIENCE = VALID_CLICKS + f"""
+, items AS (
+  SELECT user_id, count, {_PERIODS}, unnest([
+    {{'dimension': 'country', 'item': country}}, {{'dimension': 'province', 'item': province}},
+    {{'dimension': 'city', 'item': city}}, {{'dimension': 'network', 'item': network}},
+    {{'dimension': 'source', 'item': source}}, {{'dimension': 'browserType', 'item': browser_type}}]) AS d
+  FROM clicks
+), periods AS (
+  SELECT user_id, count, d.dimension, nullif(trim(lower(d.item), ' '), '') AS item, unnest([
+    {{'grain': 'hour', 'period': hour}}, {{'grain': 'day', 'period': day}},
+    {{'grain': 'month', 'period': month}}]) AS p
+  FROM items
+)
+SELECT dimension, item, p.grain AS grain, p.period AS period, sum(count)::BIGINT AS pv,
+       count(DISTINCT user_id) AS uv
+FROM periods GROUP BY ALL
+"""

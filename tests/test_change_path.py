@@ -39,6 +39,29 @@ def test_changes_of_one_entry_keep_their_order(spark, scratch):
                      ("3", "id"): "3", ("3", "v"): "y"}
 
 
+def test_history_of_cells(spark, scratch):
+    def at(event, offset, rows, ms, file="mysql-bin.000002"):
+        return (*entry(event, offset, rows, file)[:6], ms, offset, rows)
+
+    entries = [at("INSERT", 1, [(None, image("1", "a"))], 10),
+               at("UPDATE", 2, [(None, image("1", "a")), (None, image("1", "b"))], 20),
+               at("UPDATE", 3, [(None, image("1", "ignored", updated=False))], 30),
+               at("DELETE", 4, [(image("1", "b"), None)], 40),
+               at("INSERT", 1, [(None, image("1", "b")), (None, None)], 50, file="mysql-bin.000010")]
+    spark.createDataFrame(entries, ENTRIES).write.parquet(f"{scratch}/binlog_entries.parquet")
+    got = cdc.replica_history(spark, scratch).where("col_name = 'v'").orderBy("version").collect()
+    assert [(r.version, r.col_value, r.valid_from_ms, r.valid_to_ms) for r in got] == [
+        (1, "a", 10, 20), (2, "b", 20, 40), (3, "b", 50, None)]
+
+
+def test_history_matches_sql_and_ends_in_the_replica(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        history = cdc.replica_history(spark, folder)
+        assert assert_same(history, duck(folder), cdc_sql.REPLICA_HISTORY) > 0
+        open_rows = history.where("valid_to_ms is null").select("table_name", "row_key", "col_name", "col_value")
+        assert_same(open_rows, duck(folder), cdc_sql.REPLICA_FROM_BINLOG)
+
+
 def write_orders(spark, folder, cells, changes):
     rows = [("mysql.shop.order_record", key, name, value) for key, order in cells.items()
             for name, value in order.items()]

@@ -16,7 +16,7 @@ from tests.builders import click_table, envelope, ms
 def test_cli_lists_and_runs_a_job(spark, data_root, scratch, capsys):
     assert main(["--list"]) == 0
     assert "channel_pv_uv" in capsys.readouterr().out.split()
-    assert len(JOBS) == 41
+    assert len(JOBS) == 47
     out = os.path.join(scratch, "hotness")
     JOBS["channel_hotness"](spark, os.path.join(data_root, "sf0.001")) \
         .write.parquet(out)

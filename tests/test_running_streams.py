@@ -14,6 +14,7 @@ from shoplens.plans import clicks_sql
 from shoplens.sources.keyed_store import KeyedStore
 from shoplens.sources.topics import Topic
 from shoplens.streaming import clicks as click_streams
+from shoplens.streaming.audience import audience_stream
 from shoplens.streaming.collector import posts_to_channel_report
 from shoplens.streaming.pace import Pace
 from tests.builders import click_table, envelope, ms
@@ -115,6 +116,31 @@ def test_streams_match_sql(spark, sf001):
     assert assert_same(posts_to_channel_report(spark, sf001), con, clicks_sql.CHANNEL_REPORT_OF_POSTS) > 0
 
 
+def test_audience_matches_sql(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        assert assert_same(audience_stream(spark, folder), duck(folder), clicks_sql.AUDIENCE) > 0
+
+
+def test_audience_does_not_depend_on_micro_batches(spark, scratch):
+    topic, root = file_topic(f"{scratch}/topic"), f"{scratch}/job"
+    made = [envelope(1, 1, BASE, city=" Ulm"), envelope(1, 2, BASE, 2, city="ULM "), envelope(2, 1, BASE, city="  "),
+            "broken", envelope(2, 1, BASE, city=...), envelope(3, 1, BASE - 86_400_000, city="ulm")]
+
+    def cities():
+        found = audience_stream(spark, "", topic=topic, root=root, pace=Pace(at_most=1))
+        return sorted((str(r.item), r.period, r.pv, r.uv) for r in
+                      found.where("dimension = 'city' and grain = 'day'").collect())
+
+    add_file(spark, topic.path, made[:2], 0)
+    assert cities() == [("ulm", "20240101", 3, 1)]
+    add_file(spark, topic.path, made[1:4], 1)           # begins with a copy
+    time.sleep(1.1)
+    add_file(spark, topic.path, made[4:], 4)
+    want = [("None", "20240101", 2, 1), ("ulm", "20231231", 1, 1), ("ulm", "20240101", 3, 1)]
+    assert cities() == want and cities() == want
+    assert spark.read.parquet(f"{root}/rejects").count() == 1
+
+
 def test_a_further_metric_needs_no_change_to_the_stream(spark, scratch):
     history(spark, scratch)
     topic, root = file_topic(f"{scratch}/topic"), f"{scratch}/job"
