@@ -6,11 +6,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.functions.clicks import valid_clicks
+from shoplens.functions.clicks import decode_clicks, valid_clicks
 from shoplens.operators.channel_metrics import period_metrics
 from shoplens.operators.visitor_flags import visitor_flags
 from shoplens.plans import cdc, clicks
 from shoplens.sources.tables import read_table
+from shoplens.sources.topics import spread
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
@@ -54,3 +55,15 @@ def test_click_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<partition:int,offset:bigint,value:string>" in plan
     assert valid_clicks(read_table(spark, sf001, "click_messages")).columns[:2] == \
         ["partition", "offset"]
+
+
+def test_one_file_of_records_is_decoded_by_many_tasks(spark):
+    records = spark.range(1000).coalesce(1).select(F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    tasks = spread(records).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 1000 and max(r["count"] for r in tasks) < 500
+
+
+def test_a_click_is_parsed_once_per_level(spark, sf001, capsys):
+    decode_clicks(spark.read.parquet(f"{sf001}/click_messages.parquet")).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.count("from_json(") == 2 and "json_array_length" not in plan
