@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.periods import day_key, hour_key, month_key
+from shoplens.functions.periods import HOUR_MS, day_key, hour_key, month_key
 from shoplens.operators.visitor_flags import dedupe_records
 from shoplens.session import job_dir
 from shoplens.sources.keyed_store import KeyedStore
@@ -21,23 +21,39 @@ from shoplens.streaming.pace import TO_THE_END, Pace, finish, start
 DIMENSIONS = {"country": "country", "province": "province", "city": "city", "network": "network",
               "source": "source", "browserType": "browser_type"}
 AUDIENCE = ["dimension", "item", "grain", "period"]
-SEEN = "dimension string, item string, grain string, period string, user_id string"
+VISIT = ["user_id", "hour_ms", *DIMENSIONS.values()]
+SEEN = ", ".join(f"{c} {'long' if c == 'hour_ms' else 'string'}" for c in VISIT)
 
 
-def views_by_user(clicks: DataFrame) -> DataFrame:
-    """Page views per dimension, item, grain, period and user.
+def visits_by_hour(clicks: DataFrame) -> DataFrame:
+    """Page views per user, hour and items of all dimensions: at most one row per click.
 
     Items are without case and edge spaces; an empty one stands for missing and blank text.
     """
-    ms = F.col("event_ms")
-    text = {name: F.trim(F.lower(column)) for name, column in DIMENSIONS.items()}
-    items = F.array(*[F.struct(F.lit(name).alias("dimension"), F.coalesce(t, F.lit("")).alias("item"))
-                      for name, t in text.items()])
+    items = {c: F.coalesce(F.trim(F.lower(c)), F.lit("")) for c in DIMENSIONS.values()}
+    hour = F.col("event_ms") - F.pmod("event_ms", F.lit(HOUR_MS))
+    return (clicks.select("user_id", hour.alias("hour_ms"), *[t.alias(c) for c, t in items.items()], "count")
+            .groupBy(*VISIT).agg(F.sum("count").alias("pv")))
+
+
+def audience(visits: DataFrame) -> DataFrame:
+    """Page views and new visitors per dimension, item, grain and period.
+
+    Visits without ``pv`` are those of earlier micro-batches: their users are not new.
+    """
+    items = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(c).alias("item"))
+                      for name, c in DIMENSIONS.items()])
+    ms = F.col("hour_ms")
     periods = F.array(*[F.struct(F.lit(grain).alias("grain"), key(ms).alias("period"))
                         for grain, key in (("hour", hour_key), ("day", day_key), ("month", month_key))])
-    return (clicks.select("user_id", "count", periods.alias("_p"), F.inline(items))
-            .select("user_id", "count", "dimension", "item", F.inline("_p").alias("grain", "period"))
-            .groupBy(*AUDIENCE, "user_id").agg(F.sum("count").alias("pv")))
+    # A user's rows of an item meet in one task before they fan out into periods.
+    by_item = (visits.select("user_id", "hour_ms", "pv", F.inline(items))
+               .repartition("dimension", "item", "user_id"))
+    return (by_item.select("user_id", "dimension", "item", "pv", F.inline(periods))
+            .groupBy(*AUDIENCE, "user_id")
+            .agg(F.sum("pv").alias("pv"), F.bool_or(F.col("pv").isNull()).alias("known"))
+            .where("pv is not null").groupBy(*AUDIENCE)
+            .agg(F.sum("pv").alias("pv"), F.count_if(~F.col("known")).alias("uv")))
 
 
 def audience_stream(spark: SparkSession, data_dir: str, topic: Topic | None = None,
@@ -52,20 +68,18 @@ def audience_stream(spark: SparkSession, data_dir: str, topic: Topic | None = No
     root = root or job_dir(spark, "audience")
     read = ReadOffsets(spark, root)
     totals = BatchLedger(spark, os.path.join(root, "totals"))
-    visitors = KeyedStore(spark, os.path.join(root, "visitors"), [*AUDIENCE, "user_id"],
+    visitors = KeyedStore(spark, os.path.join(root, "visitors"), ["user_id"],
                           spark.createDataFrame([], SEEN).schema)
 
     def work(batch: DataFrame, batch_id: int) -> None:
         if read.is_done(batch_id):
             return
         batch = batch.persist()
-        views = views_by_user(dedupe_records(read.new_records(batch))).persist()
-        known = visitors.current().withColumn("_known", F.lit(True))
-        new = (views.join(known, visitors.keys, "left").groupBy(*AUDIENCE)
-               .agg(F.sum("pv").alias("pv"), F.count_if(F.col("_known").isNull()).alias("uv")))
+        views = visits_by_hour(dedupe_records(read.new_records(batch))).persist()
+        known = visitors.matching(views).withColumn("pv", F.lit(None).cast("long"))
         # The totals come first: a replay finds them done, whatever became of the visitors.
-        accumulate(totals, batch_id, new, AUDIENCE, ["pv", "uv"])
-        visitors.apply(batch_id, views, lambda rows, keys: rows.dropDuplicates(keys))
+        accumulate(totals, batch_id, audience(views.unionByName(known)), AUDIENCE, ["pv", "uv"])
+        visitors.apply(batch_id, views, lambda rows, keys: rows.dropDuplicates([*keys, *VISIT[1:]]))
         read.done(batch_id, batch)
         views.unpersist()
         batch.unpersist()

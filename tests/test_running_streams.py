@@ -141,6 +141,13 @@ def test_audience_does_not_depend_on_micro_batches(spark, scratch):
     assert spark.read.parquet(f"{root}/rejects").count() == 1
 
 
+def test_audience_stores_one_row_per_visit(spark, scratch):
+    topic, root = file_topic(f"{scratch}/topic"), f"{scratch}/job"
+    add_file(spark, topic.path, [envelope(u, 1, BASE + u, city="Ulm") for u in (1, 1, 2)], 0)
+    assert audience_stream(spark, "", topic=topic, root=root).where("uv = 2").count() == 18
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/visitors/rows").count() == 2
+
+
 def test_a_further_metric_needs_no_change_to_the_stream(spark, scratch):
     history(spark, scratch)
     topic, root = file_topic(f"{scratch}/topic"), f"{scratch}/job"
