@@ -58,7 +58,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of documents with their token ids, placed in sequences of 1,024 tokens."""
-    return packing.pack_examples(docs, vocabulary_path(BYTE_VOCABULARY))
+    # Workers still hold memory from the stages before, so they remember fewer words.
+    return packing.pack_examples(docs, vocabulary_path(BYTE_VOCABULARY), max_pieces=300_000)
 
 
 STAGES = [
