audience_stream: count visitors of all periods in one sorted pass

Symptom: With many clicks, totals per place, network, source and browser spill to disk.
Evidence: Each task held a row for every user, item and period, 18 per visit; one task reached 504 MB over 1.1 million clicks.
Fix: Each user's visits to an item are sorted by hour once, which shows the first visit in every hour, day and month. Days and months are then sums of hours.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3360 -> 1724 s, shuffle 7.17 -> 7.23 GB, spill 2.92 -> 0.00 GB, read 5.45 -> 5.46 GB, longest task 67 -> 32 s, peak JVM execution memory of a task 1862 -> 906 MB; at 6 GB of input CPU 15146 -> 8362 s, shuffle 45.53 -> 45.41 GB, spill 35.18 -> 11.77 GB, read 33.37 -> 33.38 GB, longest task 188 -> 167 s, peak JVM execution memory of a task 3044 -> 3683 MB; with hot keys, at 1 GB of input CPU 2619 -> 1978 s, shuffle 7.18 -> 7.23 GB, spill 2.52 -> 0.00 GB, read 5.45 -> 5.46 GB, longest task 50 -> 43 s, peak JVM execution memory of a task 2064 -> 906 MB.

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.periods import HOUR_MS, day_key, hour_key, month_key
+from shoplens.functions.periods import HOUR_MS, day_id, day_key, hour_id, hour_key, month_id, month_key
 from shoplens.operators.visitor_flags import dedupe_records
 from shoplens.session import job_dir
 from shoplens.sources.keyed_store import KeyedStore
@@ -20,6 +21,8 @@ from shoplens.streaming.pace import TO_THE_END, Pace, finish, start
 # Dimensions by their names in a click, and the columns that hold them.
 DIMENSIONS = {"country": "country", "province": "province", "city": "city", "network": "network",
               "source": "source", "browserType": "browser_type"}
+# Grains with the number and the key of a time's period.
+PERIODS = [("hour", hour_id, hour_key), ("day", day_id, day_key), ("month", month_id, month_key)]
 AUDIENCE = ["dimension", "item", "grain", "period"]
 VISIT = ["user_id", "hour_ms", *DIMENSIONS.values()]
 SEEN = ", ".join(f"{c} {'long' if c == 'hour_ms' else 'string'}" for c in VISIT)
@@ -39,21 +42,31 @@ def visits_by_hour(clicks: DataFrame) -> DataFrame:
 def audience(visits: DataFrame) -> DataFrame:
     """Page views and new visitors per dimension, item, grain and period.
 
-    Visits without ``pv`` are those of earlier micro-batches: their users are not new.
+    Visits without ``pv`` are those of earlier micro-batches: their users are not new.  A period's
+    new visitors are the users seen there by now, less those seen there before.  Each counts in the
+    hour of their first visit in the period, so users meet once for all grains, and days and months
+    are sums of hours.
     """
     items = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(c).alias("item"))
                       for name, c in DIMENSIONS.items()])
     ms = F.col("hour_ms")
-    periods = F.array(*[F.struct(F.lit(grain).alias("grain"), key(ms).alias("period"))
-                        for grain, key in (("hour", hour_key), ("day", day_key), ("month", month_key))])
-    # A user's rows of an item meet in one task before they fan out into periods.
-    by_item = (visits.select("user_id", "hour_ms", "pv", F.inline(items))
-               .repartition("dimension", "item", "user_id"))
-    return (by_item.select("user_id", "dimension", "item", "pv", F.inline(periods))
-            .groupBy(*AUDIENCE, "user_id")
-            .agg(F.sum("pv").alias("pv"), F.bool_or(F.col("pv").isNull()).alias("known"))
-            .where("pv is not null").groupBy(*AUDIENCE)
-            .agg(F.sum("pv").alias("pv"), F.count_if(~F.col("known")).alias("uv")))
+    user = Window.partitionBy("dimension", "item", "user_id").orderBy("hour_ms")
+    known = F.when(F.col("pv").isNull(), ms)
+    by_user = visits.select("user_id", "hour_ms", "pv", F.inline(items)).withColumns({
+        "_seen": F.lag("hour_ms").over(user),
+        "_known": F.max(known).over(user.rowsBetween(Window.unboundedPreceding, -1))})
+
+    def new_visitors(period: Callable[[Column], Column]) -> Column:
+        first = F.coalesce(period(ms) > period(F.col("_seen")), F.lit(True))
+        first_known = F.coalesce(period(known) > period(F.col("_known")), known.isNotNull())
+        return F.count_if(first) - F.count_if(first_known)
+
+    by_hour = by_user.groupBy("dimension", "item", "hour_ms").agg(
+        F.sum("pv").alias("pv"), *[new_visitors(period).alias(grain) for grain, period, _ in PERIODS])
+    periods = F.array(*[F.struct(F.lit(grain).alias("grain"), key(ms).alias("period"), F.col(grain).alias("uv"))
+                        for grain, _, key in PERIODS])
+    return (by_hour.select("dimension", "item", "pv", F.inline(periods)).groupBy(*AUDIENCE)
+            .agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv")).where("pv is not null"))
 
 
 def audience_stream(spark: SparkSession, data_dir: str, topic: Topic | None = None,

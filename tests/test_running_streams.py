@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
+import re
 import threading
 import time
 
@@ -14,7 +16,7 @@ from shoplens.plans import clicks_sql
 from shoplens.sources.keyed_store import KeyedStore
 from shoplens.sources.topics import Topic
 from shoplens.streaming import clicks as click_streams
-from shoplens.streaming.audience import audience_stream
+from shoplens.streaming.audience import DIMENSIONS, SEEN, audience, audience_stream
 from shoplens.streaming.collector import posts_to_channel_report
 from shoplens.streaming.pace import Pace
 from tests.builders import click_table, envelope, ms
@@ -148,6 +150,36 @@ def test_audience_stores_one_row_per_visit(spark, scratch):
     assert spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/visitors/rows").count() == 2
 
 
+def made_up_visits(spark):
+    """Visits of a few users over two months, some of them from earlier micro-batches (without ``pv``)."""
+    hours = [BASE + 3_600_000 * h for h in (0, 1, 5, 23, 24, 30, 24 * 31, 24 * 31 + 1)]
+    rows = [(str(n % 5), hours[n * 7 % 8], *["a" if n * k % 3 else "" for k in range(1, 7)], n % 4 or None)
+            for n in range(60)]
+    return rows, spark.createDataFrame(rows, f"{SEEN}, pv long")
+
+
+def test_new_visitors_are_those_no_earlier_batch_saw_in_the_period(spark):
+    rows, visits = made_up_visits(spark)
+    users, views = {}, {}
+    for user, hour, *items, pv in rows:
+        at = dt.datetime.fromtimestamp(hour / 1000, dt.timezone.utc)
+        for name, item in zip(DIMENSIONS, items):
+            for grain, key in (("hour", "%Y%m%d%H"), ("day", "%Y%m%d"), ("month", "%Y%m")):
+                place = name, item, grain, at.strftime(key)
+                users.setdefault(place, {}).setdefault(user, []).append(pv)
+                views[place] = views.get(place, 0) + (pv or 0)
+    want = sorted((*place, views[place], sum(None not in pv for pv in seen.values()))
+                  for place, seen in users.items() if views[place])
+    assert sorted(tuple(r) for r in audience(visits).collect()) == want
+    assert audience(visits.where("pv is null")).count() == 0
+
+
+def test_no_task_holds_users_by_period(spark, capsys):
+    audience(made_up_visits(spark)[1]).explain()
+    grouped = re.findall(r"Aggregate\(keys=\[(.*?)\]", capsys.readouterr().out)
+    assert grouped and not any("user_id" in keys for keys in grouped)
+
+
 def test_a_further_metric_needs_no_change_to_the_stream(spark, scratch):
     history(spark, scratch)
     topic, root = file_topic(f"{scratch}/topic"), f"{scratch}/job"
