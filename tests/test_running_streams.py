@@ -192,6 +192,25 @@ def test_a_further_metric_needs_no_change_to_the_stream(spark, scratch):
     assert spark_rows(click_streams.metric_totals(spark, root, "hotness")) == [("1", 6)]
 
 
+def test_a_micro_batch_is_decoded_and_dealt_once(spark, scratch):
+    history(spark, scratch)
+    topic, root, plans = file_topic(f"{scratch}/topic"), f"{scratch}/job", []
+    clicks = [envelope(1, 1, BASE), "broken", envelope(None, 1, BASE), envelope(1, 1, BASE + 1)]
+    add_file(spark, topic.path, clicks, 0)
+    add_file(spark, topic.path, clicks, 0)              # copies
+
+    def views(flagged):
+        plans.append(flagged._jdf.queryExecution().executedPlan().toString())
+        return flagged.groupBy("user_id").agg(F.sum("count").alias("clicks"))
+
+    click_streams.channel_metrics_stream(spark, scratch, topic=topic, root=root, metrics={
+        "users": click_streams.Metric(views, ["user_id"], ["clicks"])})
+    assert spark_rows(click_streams.metric_totals(spark, root, "users")) == [("1", 2)]
+    by_visitor = r"hashpartitioning\(user_id#\d+, channel_id#\d+, _split#.*?REPARTITION_BY_COL, \[plan_id=(\d+)"
+    ran = plans[0].split("== Initial Plan ==")[0]
+    assert len(set(re.findall(by_visitor, ran))) == 1 and ran.count("InMemoryRelation") == 1
+
+
 def test_store_rewrites_only_touched_buckets(spark, scratch):
     rows = spark.range(100).select(F.col("id").cast("string").alias("k"), F.lit(0).cast("long").alias("n"))
 
